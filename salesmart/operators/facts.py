@@ -31,7 +31,9 @@ def fact_lines(lines: DataFrame, calendar: DataFrame, carry_status: bool = False
     status = F.coalesce(F.col("status"), F.lit("shipped")) if carry_status else F.lit("shipped")
     return date_lookup(lines, calendar).select(
         "date_id", "item_id", "customer_id", "city_id", "quantity",
-        F.col("payment_amount").cast(FACT_AMOUNT).alias("payment_amount"),
+        # try_cast: filters may be evaluated below the batch semi join, on
+        # lines of rejected batches whose amount does not fit.
+        F.col("payment_amount").try_cast(FACT_AMOUNT).alias("payment_amount"),
         status.alias("status"), "load_date")
 
 

@@ -139,9 +139,24 @@ def collapsed_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..schemas import FACT_AMOUNT
     lines = date_lookup(accepted_orders(spark, tables_dir), build_calendar(spark)).select(
         "date_id", "item_id", "customer_id", "city_id", "quantity",
-        F.col("payment_amount").cast(FACT_AMOUNT).alias("payment_amount"),
+        F.col("payment_amount").try_cast(FACT_AMOUNT).alias("payment_amount"),
         "source_file", "id", "date_time")
     return (lines.groupBy(*FACT_KEY)
             .agg(F.count_distinct(F.struct("source_file", "id")).alias("lines"),
                  F.count_distinct("date_time").alias("times"))
             .where(F.col("lines") > 1))
+
+
+def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity customers and price items that never reached the mart's dimensions."""
+    from ..sources.tables import activity_log, price_log
+    lines = accepted_orders(spark, tables_dir)
+    customers = dimension_state("d_customer", lines).select("customer_id")
+    items = dimension_state("d_item", lines).select("item_id")
+    activity = (quality.orphans(activity_log(spark, tables_dir), "customer_id", customers)
+                .groupBy(F.col("customer_id").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit("user_activity_log").alias("table_name"), "key_value", "rows"))
+    prices = (quality.orphans(price_log(spark, tables_dir), "item_id", items)
+              .groupBy(F.col("item_id").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit("price_log").alias("table_name"), "key_value", "rows"))
+    return activity.unionByName(prices)
