@@ -88,14 +88,6 @@ def _fact_candidates(lines: DataFrame, calendar: DataFrame, carry_status: bool,
             .withColumn("month", month_start(F.date_from_unix_date((F.col("date_id") - 1).cast("int")))))
 
 
-def _step_rows(per_batch: DataFrame, table: str, duration_ms: int) -> DataFrame:
-    return per_batch.select(
-        F.lit(table).alias("target_table"), F.lit("user_orders_log").alias("source_table"),
-        F.col("load_date").alias("target_date"), F.col("rows").cast("long").alias("rows"),
-        F.lit("Success").alias("status"), F.lit(None).cast("string").alias("msg"),
-        F.lit(duration_ms).cast("long").alias("duration_ms"))
-
-
 def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc",
                   carry_status: bool = False, null_safe: bool = True,
                   period: str = "monday", raise_on_reject: bool = True) -> LoadResult:
@@ -114,7 +106,8 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
     verdicts = batch_validation(orders).select("load_date", "accepted").collect()
     result.accepted = sorted(r.load_date for r in verdicts if r.accepted)
     result.rejected = sorted(r.load_date for r in verdicts if not r.accepted)
-    history: list[DataFrame] = []
+    # Audit rows (table, batch, rows, status, message, duration): a few per batch.
+    steps: list[tuple] = []
 
     if result.accepted:
         accepted = spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
@@ -122,16 +115,15 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
                  .persist())
 
         # ---- dimensions: upsert each on its natural key, keeping ids
+        # Rows each batch upserts per dimension: its distinct natural keys.
+        # One row per batch, bounded by the calendar, so it is collected.
+        keys_per_batch = {r.load_date: r for r in lines.groupBy("load_date").agg(
+            *[F.countDistinct(schemas.DIMENSIONS[t][0]).alias(t) for t in STEPS[:3]]).collect()}
         for table in STEPS[:3]:
             t0 = time.monotonic()
-            key, attrs, _ = schemas.DIMENSIONS[table]
-            stored = wh.read(table)
-            base = stored.agg(F.max("id")).first()[0] or 0
-            merged = upsert(stored, dimension_state(table, lines), key, attrs, base)
-            wh.replace(table, merged)
-            per_batch = (lines.where(F.col(key).isNotNull()).groupBy("load_date")
-                         .agg(F.countDistinct(key).alias("rows")))
-            history.append(_step_rows(per_batch, table, int((time.monotonic() - t0) * 1000)))
+            merge_dimension(wh, table, lines)
+            ms = int((time.monotonic() - t0) * 1000)
+            steps.extend((table, d, keys_per_batch[d][table], "Success", None, ms) for d in result.accepted)
 
         # ---- facts: insert keys not stored yet
         t0 = time.monotonic()
@@ -148,11 +140,9 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         wh.reserve_ids("f_sales", base + count_new)   # reserve before writing: a retry never reuses ids
         wh.append("f_sales", assign_ids(new, base, "first_load_date", keys))
         result.inserted_facts = new
-        per_batch = new.groupBy(F.col("first_load_date").alias("load_date")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        per_batch = (accepted.join(per_batch, "load_date", "left")
-                     .select("load_date", F.coalesce("rows", F.lit(0)).alias("rows")))
-        history.append(_step_rows(per_batch, "f_sales", int((time.monotonic() - t0) * 1000)))
+        facts_per_batch = {r.first_load_date: r["count"] for r in new.groupBy("first_load_date").count().collect()}
+        ms = int((time.monotonic() - t0) * 1000)
+        steps.extend(("f_sales", d, facts_per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
 
         # ---- report: recompute the periods the batches touch
         t0 = time.monotonic()
@@ -163,32 +153,40 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         touched = sorted(r.start_date for r in touched_by_batch.select("start_date").distinct().collect())
         result.touched_periods = touched
         refresh_report(wh, touched, period, carry_status)
-        per_batch = (accepted.join(touched_by_batch.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows")),
-                                   "load_date", "left")
-                     .select("load_date", F.coalesce("rows", F.lit(0)).alias("rows")))
-        history.append(_step_rows(per_batch, "f_customer_retention", int((time.monotonic() - t0) * 1000)))
+        periods_per_batch = {r.load_date: r["count"] for r in touched_by_batch.groupBy("load_date").count().collect()}
+        ms = int((time.monotonic() - t0) * 1000)
+        steps.extend(("f_customer_retention", d, periods_per_batch.get(d, 0), "Success", None, ms)
+                     for d in result.accepted)
         lines.unpersist()
 
-    if result.rejected:
-        rejected = spark.createDataFrame([(d,) for d in result.rejected], "load_date date")
-        for table in STEPS:
-            history.append(rejected.select(
-                F.lit(table).alias("target_table"), F.lit("user_orders_log").alias("source_table"),
-                F.col("load_date").alias("target_date"), F.lit(0).cast("long").alias("rows"),
-                F.lit("Error").alias("status"),
-                F.lit("batch rejected by validation").alias("msg"),
-                F.lit(0).cast("long").alias("duration_ms")))
-
-    if history:
-        rows = history[0]
-        for part in history[1:]:
-            rows = rows.unionByName(part)
+    for d in result.rejected:
+        steps.extend((table, d, 0, "Error", "batch rejected by validation", 0) for table in STEPS)
+
+    if steps:
+        rows = spark.createDataFrame(
+            [(t, "user_orders_log", d, int(n), st, msg, int(ms)) for t, d, n, st, msg, ms in steps],
+            "target_table string, source_table string, target_date date, rows bigint, status string, "
+            "msg string, duration_ms bigint")
         append_load_history(wh, rows, proc_name)
     if result.rejected and raise_on_reject:
         raise RejectedBatches(result)
     return result
 
 
+def merge_dimension(wh: Warehouse, table: str, lines: DataFrame) -> DataFrame:
+    """Upsert the state ``lines`` give dimension ``table`` into the stored table.
+
+    Returns the merged rows with their ``action`` ('kept', 'inserted',
+    'updated'), read back from the copy the table was replaced from.
+    """
+    key, attrs, _ = schemas.DIMENSIONS[table]
+    stored = wh.read(table)
+    base = stored.agg(F.max("id")).first()[0] or 0
+    merged = wh.materialise(f"merge_{table}", upsert(stored, dimension_state(table, lines), key, attrs, base))
+    wh.replace(table, merged, staged=True)
+    return merged
+
+
 def refresh_report(wh: Warehouse, touched: list[dt.date], period: str = "monday",
                    carry_status: bool = False) -> None:
     """Recompute the report rows of the ``touched`` periods and upsert them.
@@ -210,7 +208,7 @@ def refresh_report(wh: Warehouse, touched: list[dt.date], period: str = "monday"
     stored = wh.read("f_customer_retention")
     keep = stored.join(F.broadcast(periods.withColumn("period_name", F.lit(name))),
                        ["start_date", "period_name"], "left_anti")
-    wh.replace("f_customer_retention", keep.unionByName(fresh))
+    wh.replace("f_customer_retention", wh.materialise("report_next", keep.unionByName(fresh)), staged=True)
 
 
 def backfill(wh: Warehouse, orders: DataFrame, start: dt.date | str | None = None,

@@ -1,5 +1,8 @@
 """Warehouse storage: staging and mart tables as Parquet folders under one root.
 
+Staging tables are partitioned by ``load_date``: staging a batch replaces
+that batch's partition only.  The sales fact is partitioned by month.
+
 Parquet has no MERGE, and overwriting a folder that the writing plan
 reads fails after deleting it.  :meth:`Warehouse.replace` therefore
 writes the new content to a sibling ``__next`` folder first and then
@@ -27,7 +30,7 @@ MART_TABLES = {
 }
 #: Tables that only ever grow; they are never rewritten by a load.
 APPEND_ONLY = {"events_log", "load_history", "f_sales"}
-PARTITIONS = {"f_sales": ["month"]}
+PARTITIONS = {"f_sales": ["month"], **{name: ["load_date"] for name in schemas.STAGED}}
 
 
 class Warehouse:
@@ -52,26 +55,35 @@ class Warehouse:
         return MART_TABLES.get(table) or STAGING_TABLES[table]
 
     # -- create
+    def exists(self, table: str) -> bool:
+        """Whether ``table`` has been written (its folder holds a commit marker)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
+        return bool(marker.getFileSystem(conf).exists(marker))
+
     def init(self, reset: bool = False) -> "Warehouse":
-        """Create every table that does not exist yet, and the calendar.
+        """Write the calendar; with ``reset`` also empty every other table.
 
-        With ``reset`` all tables are dropped and recreated empty, audit
-        history included; otherwise existing tables are left alone and
-        the calendar is rewritten (never duplicated).
+        Tables that were never written read as empty, so a new warehouse
+        needs no other writes.  ``reset`` drops all content, audit history
+        included; without it existing tables are left alone and the
+        calendar is rewritten (never duplicated).
         """
-        mode = "overwrite" if reset else "ignore"
-        for table, schema in {**STAGING_TABLES, **MART_TABLES}.items():
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode(mode)
-            if table in PARTITIONS:
-                writer = writer.partitionBy(*PARTITIONS[table])
-            writer.parquet(self.path(table))
+        if reset:
+            for table, schema in {**STAGING_TABLES, **MART_TABLES}.items():
+                writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                if table in PARTITIONS:
+                    writer = writer.partitionBy(*PARTITIONS[table])
+                writer.parquet(self.path(table))
         build_calendar(self.spark).write.mode("overwrite").parquet(self.path("d_calendar"))
         return self
 
     # -- read
     def read(self, table: str) -> DataFrame:
         schema = self.schema(table)
+        if schema is not None and not self.exists(table):
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -81,19 +93,22 @@ class Warehouse:
         return self.read("d_calendar")
 
     # -- write
-    def replace(self, table: str, df: DataFrame) -> None:
+    def replace(self, table: str, df: DataFrame, staged: bool = False) -> None:
         """Replace rows and schema of ``table`` with ``df``.
 
         ``df`` may read ``table`` itself: it is materialised in the
-        ``__next`` copy before the table is overwritten.
+        ``__next`` copy before the table is overwritten.  Pass
+        ``staged=True`` when ``df`` already reads a materialised copy
+        (see :meth:`materialise`), which then serves as that copy.
         """
         target = self.path(table)
-        staged = f"{target}__next"
         schema = self.schema(table)
         out = df.select(*schema.names) if schema is not None else df
-        out.write.mode("overwrite").parquet(staged)
-        copy = self.spark.read.schema(out.schema).parquet(staged)
-        copy.write.mode("overwrite").parquet(target)
+        if not staged:
+            copy_path = f"{target}__next"
+            out.write.mode("overwrite").parquet(copy_path)
+            out = self.spark.read.schema(out.schema).parquet(copy_path)
+        out.write.mode("overwrite").parquet(target)
 
     def append(self, table: str, df: DataFrame) -> None:
         schema = self.schema(table)
@@ -102,6 +117,18 @@ class Warehouse:
             writer = writer.partitionBy(*PARTITIONS[table])
         writer.parquet(self.path(table))
 
+    def replace_batches(self, table: str, df: DataFrame) -> None:
+        """Replace the load_date partitions of a staging table that ``df`` holds.
+
+        A batch's staged rows are the union of its files; other batches keep
+        their partitions, so backfills and replays read staging again
+        without fetching files twice.
+        """
+        schema = self.schema(table)
+        (df.select(*schema.names).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS[table]).parquet(self.path(table)))
+
     def scratch(self, name: str) -> str:
         """Folder for an intermediate result of a load step."""
         return f"{self.root}/_scratch/{name}"
