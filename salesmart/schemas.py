@@ -136,6 +136,10 @@ LOAD_HISTORY = struct([
     ("duration_ms", T.LongType()), ("rows", T.LongType()), ("status", T.StringType()),
     ("msg", T.StringType()), ("target_date", T.DateType()),
 ])
+WEEKLY_CITY_REVENUE = struct([
+    ("week_start", T.DateType()), ("city_id", T.LongType()), ("facts", T.LongType()),
+    ("units", T.LongType()), ("revenue", T.DecimalType(20, 2)),
+])
 SEQUENCES = struct([("table_name", T.StringType()), ("last_id", T.LongType())])
 
 #: Dimension definitions: natural key and attribute columns.

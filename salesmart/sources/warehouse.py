@@ -27,6 +27,7 @@ MART_TABLES = {
     "f_customer_retention": schemas.F_RETENTION,
     "load_history": schemas.LOAD_HISTORY,
     "sequences": schemas.SEQUENCES,
+    "weekly_city_revenue": schemas.WEEKLY_CITY_REVENUE,
 }
 #: Tables that only ever grow; they are never rewritten by a load.
 APPEND_ONLY = {"events_log", "load_history", "f_sales"}
@@ -56,11 +57,11 @@ class Warehouse:
 
     # -- create
     def exists(self, table: str) -> bool:
-        """Whether ``table`` has been written (its folder holds a commit marker)."""
+        """Whether ``table`` has been written (its folder exists)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
-        return bool(marker.getFileSystem(conf).exists(marker))
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return bool(folder.getFileSystem(conf).exists(folder))
 
     def init(self, reset: bool = False) -> "Warehouse":
         """Write the calendar; with ``reset`` also empty every other table.
