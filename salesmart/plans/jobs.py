@@ -143,3 +143,44 @@ def dimension_upsert(spark: SparkSession, tables_dir: str, load_date=None) -> Da
     batch = quality.accepted_lines(orders.where(F.col("load_date") == F.lit(day)))
     merged = merge_dimension(wh, "d_customer", batch)
     return merged.select("customer_id", "first_name", "last_name", "city_id", "action")
+
+
+# ---------------------------------------------------------------- the loaded mart
+
+_LOADED: dict[tuple[str, str], str] = {}
+
+
+def loaded_mart(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The mart after backfilling every batch of ``tables_dir`` (loaded once per session).
+
+    The load upserts dimensions on their natural keys with stable ids,
+    inserts only absent fact keys into month partitions and upserts the
+    report rows of the touched periods.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _LOADED:
+        wh = new_warehouse(spark, "mart")
+        run_backfill(wh, order_log(spark, tables_dir))
+        _LOADED[key] = wh.root
+    return Warehouse(spark, _LOADED[key])
+
+
+def city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_mart(spark, tables_dir).read("d_city").select("city_id", "city_name")
+
+
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_mart(spark, tables_dir).read("d_customer").select(
+        "customer_id", "first_name", "last_name", "city_id")
+
+
+def item_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_mart(spark, tables_dir).read("d_item").select("item_id", "item_name")
+
+
+def sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_mart(spark, tables_dir).read("f_sales").select(*schemas.FACT_KEY, "status")
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded_mart(spark, tables_dir).read("f_customer_retention")
