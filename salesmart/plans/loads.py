@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -114,46 +115,31 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         lines = (orders.join(F.broadcast(accepted), "load_date", "left_semi")
                  .persist())
 
-        # ---- dimensions: upsert each on its natural key, keeping ids
         # Rows each batch upserts per dimension: its distinct natural keys.
-        # One row per batch, bounded by the calendar, so it is collected.
+        # One row per batch, bounded by the calendar, so it is collected;
+        # computing it also fills the cache of ``lines`` for the steps below.
         keys_per_batch = {r.load_date: r for r in lines.groupBy("load_date").agg(
             *[F.countDistinct(schemas.DIMENSIONS[t][0]).alias(t) for t in STEPS[:3]]).collect()}
-        for table in STEPS[:3]:
-            t0 = time.monotonic()
-            merge_dimension(wh, table, lines)
-            ms = int((time.monotonic() - t0) * 1000)
-            steps.extend((table, d, keys_per_batch[d][table], "Success", None, ms) for d in result.accepted)
 
-        # ---- facts: insert keys not stored yet
-        t0 = time.monotonic()
-        keys = schemas.FACT_KEY + (["status"] if carry_status else [])
-        candidates = _fact_candidates(lines, calendar, carry_status, null_safe)
-        candidates = wh.materialise("fact_candidates", candidates)
-        # Months are bounded by the calendar; listing them prunes the stored
-        # fact partitions the anti join has to read.
-        months = [r.month for r in candidates.select("month").distinct().collect()]
-        stored = wh.read("f_sales").where(F.col("month").isin(months))
-        new = wh.materialise("fact_new", insert_absent(stored, candidates, keys, null_safe))
-        count_new = new.count()
-        base = wh.last_id("f_sales")
-        wh.reserve_ids("f_sales", base + count_new)   # reserve before writing: a retry never reuses ids
-        wh.append("f_sales", assign_ids(new, base, "first_load_date", keys))
-        result.inserted_facts = new
-        facts_per_batch = {r.first_load_date: r["count"] for r in new.groupBy("first_load_date").count().collect()}
-        ms = int((time.monotonic() - t0) * 1000)
-        steps.extend(("f_sales", d, facts_per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
+        # The three dimensions, the fact insert and the touched periods do
+        # not depend on each other: their Spark jobs are submitted from
+        # concurrent threads so the cluster can run them side by side.
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            dims = {t: pool.submit(_timed, merge_dimension, wh, t, lines) for t in STEPS[:3]}
+            facts = pool.submit(_timed, insert_facts, wh, lines, calendar, carry_status, null_safe)
+            touched_job = pool.submit(_touched_periods, wh, lines, period)
+            for table, future in dims.items():
+                _, ms = future.result()
+                steps.extend((table, d, keys_per_batch[d][table], "Success", None, ms) for d in result.accepted)
+            (new, facts_per_batch), ms = facts.result()
+            result.inserted_facts = new
+            steps.extend(("f_sales", d, facts_per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
+            touched, periods_per_batch = touched_job.result()
 
         # ---- report: recompute the periods the batches touch
         t0 = time.monotonic()
-        touched_by_batch = (lines.select("load_date", period_of(F.to_date("date_time"), period)
-                                         .alias("start_date"))
-                            .where(F.col("start_date").isNotNull()).distinct())
-        touched_by_batch = wh.materialise("touched_periods", touched_by_batch)
-        touched = sorted(r.start_date for r in touched_by_batch.select("start_date").distinct().collect())
         result.touched_periods = touched
         refresh_report(wh, touched, period, carry_status)
-        periods_per_batch = {r.load_date: r["count"] for r in touched_by_batch.groupBy("load_date").count().collect()}
         ms = int((time.monotonic() - t0) * 1000)
         steps.extend(("f_customer_retention", d, periods_per_batch.get(d, 0), "Success", None, ms)
                      for d in result.accepted)
@@ -173,6 +159,46 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
     return result
 
 
+def _timed(fn, *args):
+    t0 = time.monotonic()
+    out = fn(*args)
+    return out, int((time.monotonic() - t0) * 1000)
+
+
+def insert_facts(wh: Warehouse, lines: DataFrame, calendar: DataFrame, carry_status: bool = False,
+                 null_safe: bool = True) -> tuple[DataFrame, dict]:
+    """Append the facts of ``lines`` whose key is not stored yet.
+
+    Returns the inserted facts and their count per first load date.  Ids
+    are reserved in the sequence table before the facts are written, so a
+    retried load never hands out an id twice.
+    """
+    keys = schemas.FACT_KEY + (["status"] if carry_status else [])
+    candidates = wh.materialise("fact_candidates", _fact_candidates(lines, calendar, carry_status, null_safe))
+    # Months are bounded by the calendar; listing them prunes the stored
+    # fact partitions the anti join has to read.
+    months = [r.month for r in candidates.select("month").distinct().collect()]
+    stored = wh.read("f_sales").where(F.col("month").isin(months))
+    new = wh.materialise("fact_new", insert_absent(stored, candidates, keys, null_safe))
+    per_batch = {r.first_load_date: r["count"] for r in new.groupBy("first_load_date").count().collect()}
+    base = wh.last_id("f_sales")
+    wh.reserve_ids("f_sales", base + sum(per_batch.values()))
+    wh.append("f_sales", assign_ids(new, base, "first_load_date", keys))
+    return new, per_batch
+
+
+def _touched_periods(wh: Warehouse, lines: DataFrame, period: str) -> tuple[list, dict]:
+    """Report periods the lines fall in, overall and counted per batch."""
+    by_batch = (lines.select("load_date", period_of(F.to_date("date_time"), period).alias("start_date"))
+                .where(F.col("start_date").isNotNull()).distinct())
+    by_batch = wh.materialise("touched_periods", by_batch)
+    rows = by_batch.collect()   # one row per batch and period: bounded by the calendar
+    per_batch: dict = {}
+    for r in rows:
+        per_batch[r.load_date] = per_batch.get(r.load_date, 0) + 1
+    return sorted({r.start_date for r in rows}), per_batch
+
+
 def merge_dimension(wh: Warehouse, table: str, lines: DataFrame) -> DataFrame:
     """Upsert the state ``lines`` give dimension ``table`` into the stored table.
 
