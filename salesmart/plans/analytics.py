@@ -126,9 +126,11 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-31"
         F.col("facts").alias("frequency"),
         F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("monetary")).checkpoint()
     n = base.count()
-    ranked = strictly_better(base, "recency_days", False, "__pr")
-    ranked = strictly_better(ranked, "frequency", True, "__pf")
-    ranked = strictly_better(ranked, "monetary", True, "__pm")
+    # About 200,000 distinct values per ranked range at most.
+    ranges = max(64, n // 200_000)
+    ranked = strictly_better(base, "recency_days", False, "__pr", ranges)
+    ranked = strictly_better(ranked, "frequency", True, "__pf", ranges)
+    ranked = strictly_better(ranked, "monetary", True, "__pm", ranges)
 
     def score(col: str):
         return (F.lit(5) - F.floor(F.lit(5) * F.col(col) / F.lit(max(n, 1)))).cast("int")
@@ -182,3 +184,30 @@ def weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("week_start").agg(
         F.count_if(F.col("bought")).alias("buyers"), F.count_if(F.col("acted")).alias("active"),
         F.count_if(F.col("bought") & F.col("acted")).alias("both"))
+
+
+def activity_to_purchase(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per week of activity: active customers and those who bought within ``days`` after acting.
+
+    A customer active on day d converts when they have a fact dated d to
+    d + days.  The range condition becomes an equi-join: each distinct
+    (customer, activity day) is expanded to the ``days + 1`` days it
+    covers and joined to the distinct (customer, sale day) pairs, so the
+    join is on (customer, day) and its size grows by a fixed factor only.
+    """
+    from ..sources.tables import activity_log
+    acted = (activity_log(spark, tables_dir)
+             .select("customer_id", F.to_date("date_time").alias("activity_date")).distinct())
+    covered = acted.select("customer_id", "activity_date",
+                           F.explode(F.sequence("activity_date", F.date_add("activity_date", days)))
+                           .alias("day"))
+    bought = _facts(spark, tables_dir).select("customer_id", F.col("sale_date").alias("day")).distinct()
+    converted = (covered.join(bought, ["customer_id", "day"], "left_semi")
+                 .select("customer_id", "activity_date").distinct()
+                 .withColumn("converted", F.lit(True)))
+    per_activity = acted.join(converted, ["customer_id", "activity_date"], "left")
+    weekly = per_activity.groupBy(week_start(F.col("activity_date")).alias("week_start")).agg(
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.count_distinct(F.when(F.col("converted"), F.col("customer_id"))).alias("converted_customers"))
+    return weekly.withColumn("conversion_rate",
+                             F.col("converted_customers").cast("double") / F.col("active_customers"))

@@ -236,3 +236,15 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS rows F
 CUSTOMER_FACT_LOOKUP = PRELUDE + """
 SELECT date_id, item_id, customer_id, city_id, quantity, payment_amount, status
 FROM facts WHERE customer_id = 7000001"""
+
+ACTIVITY_TO_PURCHASE = PRELUDE + f""",
+acted AS (SELECT DISTINCT customer_id, CAST(date_time AS DATE) AS activity_date FROM user_activity_log),
+converted AS (
+  SELECT DISTINCT a.customer_id, a.activity_date FROM acted a JOIN facts f
+    ON f.customer_id = a.customer_id AND f.sale_date BETWEEN a.activity_date AND a.activity_date + 7
+)
+SELECT {WEEK.format('a.activity_date')} AS week_start, count(DISTINCT a.customer_id) AS active_customers,
+  count(DISTINCT c.customer_id) AS converted_customers,
+  CAST(count(DISTINCT c.customer_id) AS DOUBLE) / count(DISTINCT a.customer_id) AS conversion_rate
+FROM acted a LEFT JOIN converted c USING (customer_id, activity_date)
+GROUP BY 1"""

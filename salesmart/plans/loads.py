@@ -36,6 +36,9 @@ from ..operators.retention import PERIOD_NAMES, customer_retention
 from ..sources.warehouse import Warehouse
 from .audit import append_load_history
 
+#: Largest number of accepted lines a load keeps cached between its steps.
+CACHE_LIMIT_ROWS = 50_000_000
+
 #: Order in which the steps run and are audited.
 STEPS = ["d_item", "d_customer", "d_city", "f_sales", "f_customer_retention"]
 
@@ -104,7 +107,7 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
     result = LoadResult()
 
     # One row per load date: bounded by the calendar, safe to bring to the driver.
-    verdicts = batch_validation(orders).select("load_date", "accepted").collect()
+    verdicts = batch_validation(orders).select("load_date", "lines", "accepted").collect()
     result.accepted = sorted(r.load_date for r in verdicts if r.accepted)
     result.rejected = sorted(r.load_date for r in verdicts if not r.accepted)
     # Audit rows (table, batch, rows, status, message, duration): a few per batch.
@@ -112,8 +115,13 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
 
     if result.accepted:
         accepted = spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
-        lines = (orders.join(F.broadcast(accepted), "load_date", "left_semi")
-                 .persist())
+        lines = orders.join(F.broadcast(accepted), "load_date", "left_semi")
+        # The steps below scan the accepted lines several times.  A few days
+        # of lines are cached; a large backfill re-reads its (column-pruned)
+        # Parquet instead of caching the whole order log.
+        cached = sum(r.lines for r in verdicts if r.accepted) <= CACHE_LIMIT_ROWS
+        if cached:
+            lines = lines.persist()
 
         # Rows each batch upserts per dimension: its distinct natural keys.
         # One row per batch, bounded by the calendar, so it is collected;
@@ -143,7 +151,8 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         ms = int((time.monotonic() - t0) * 1000)
         steps.extend(("f_customer_retention", d, periods_per_batch.get(d, 0), "Success", None, ms)
                      for d in result.accepted)
-        lines.unpersist()
+        if cached:
+            lines.unpersist()
 
     for d in result.rejected:
         steps.extend((table, d, 0, "Error", "batch rejected by validation", 0) for table in STEPS)
@@ -174,10 +183,11 @@ def insert_facts(wh: Warehouse, lines: DataFrame, calendar: DataFrame, carry_sta
     retried load never hands out an id twice.
     """
     keys = schemas.FACT_KEY + (["status"] if carry_status else [])
-    candidates = wh.materialise("fact_candidates", _fact_candidates(lines, calendar, carry_status, null_safe))
+    candidates = _fact_candidates(lines, calendar, carry_status, null_safe)
     # Months are bounded by the calendar; listing them prunes the stored
     # fact partitions the anti join has to read.
-    months = [r.month for r in candidates.select("month").distinct().collect()]
+    months = [r.month for r in lines.select(F.trunc(F.to_date("date_time"), "month").alias("month"))
+              .distinct().collect()]
     stored = wh.read("f_sales").where(F.col("month").isin(months))
     new = wh.materialise("fact_new", insert_absent(stored, candidates, keys, null_safe))
     per_batch = {r.first_load_date: r["count"] for r in new.groupBy("first_load_date").count().collect()}
