@@ -47,7 +47,7 @@ def full_load(wh: Warehouse, files: list[tuple[str, str]], load_date=None,
     """
     stage_extracts(wh, files, load_date, relabel)
     dates = _batch_dates(files, load_date)
-    orders = wh.read("user_orders_log").where(F.col("load_date").isin(dates))
+    orders = wh.read_batches("user_orders_log", dates)
     apply_batches(wh, orders, proc_name="upload_once")
     return wh.read("f_customer_retention")
 
@@ -61,7 +61,7 @@ def load_increment(wh: Warehouse, files: list[tuple[str, str]], load_date,
     """
     stage_extracts(wh, files, load_date, relabel)
     day = dt.date.fromisoformat(str(load_date))
-    orders = wh.read("user_orders_log").where(F.col("load_date") == F.lit(day))
+    orders = wh.read_batches("user_orders_log", [day])
     result = apply_batches(wh, orders, proc_name="upload_inc")
     return result.inserted_facts.select(*schemas.FACT_KEY, "status")
 

@@ -90,6 +90,24 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table))
 
+    def read_batches(self, table: str, load_dates) -> DataFrame:
+        """Rows of the given load_date partitions of a staging table.
+
+        Only those partition folders are listed, however many batches the
+        table holds.
+        """
+        import datetime as dt
+        root = self.path(table)
+        folders = [f"{root}/load_date={d}" for d in sorted({str(x) for x in load_dates})]
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        present = [f for f in folders
+                   if jvm.org.apache.hadoop.fs.Path(f).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(f))]
+        if not present:
+            return self.spark.createDataFrame([], self.schema(table))
+        df = (self.spark.read.schema(self.schema(table)).option("basePath", root).parquet(*present))
+        return df.where(F.col("load_date").isin([dt.date.fromisoformat(str(d)) for d in load_dates]))
+
     def calendar(self) -> DataFrame:
         return self.read("d_calendar")
 

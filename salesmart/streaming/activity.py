@@ -43,8 +43,7 @@ def append_new_files(wh: Warehouse, batch: DataFrame) -> None:
     dates = [r.load_date for r in batch.select("load_date").distinct().collect()]
     if not dates:
         return
-    staged = (wh.read("user_activity_log").where(F.col("load_date").isin(dates))
-              .select("source_file").distinct())
+    staged = wh.read_batches("user_activity_log", dates).select("source_file").distinct()
     fresh = wh.materialise("activity_new", batch.join(staged, "source_file", "left_anti"))
     wh.append("user_activity_log", fresh)
     audit = fresh.groupBy("source_file", "load_date").agg(F.count(F.lit(1)).alias("rows")).select(
