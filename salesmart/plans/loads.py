@@ -219,7 +219,7 @@ def merge_dimension(wh: Warehouse, table: str, lines: DataFrame) -> DataFrame:
     stored = wh.read(table)
     base = stored.agg(F.max("id")).first()[0] or 0
     merged = wh.materialise(f"merge_{table}", upsert(stored, dimension_state(table, lines), key, attrs, base))
-    wh.replace(table, merged, staged=True)
+    wh.replace(table, merged)
     return merged
 
 
@@ -244,7 +244,7 @@ def refresh_report(wh: Warehouse, touched: list[dt.date], period: str = "monday"
     stored = wh.read("f_customer_retention")
     keep = stored.join(F.broadcast(periods.withColumn("period_name", F.lit(name))),
                        ["start_date", "period_name"], "left_anti")
-    wh.replace("f_customer_retention", wh.materialise("report_next", keep.unionByName(fresh)), staged=True)
+    wh.replace("f_customer_retention", wh.materialise("report_next", keep.unionByName(fresh)))
 
 
 def backfill(wh: Warehouse, orders: DataFrame, start: dt.date | str | None = None,

@@ -1,19 +1,28 @@
-"""Warehouse storage: staging and mart tables as Parquet folders under one root.
-
-Staging tables are partitioned by ``load_date``: staging a batch replaces
-that batch's partition only.  The sales fact is partitioned by month.
-
-Parquet has no MERGE, and overwriting a folder that the writing plan
-reads fails after deleting it.  :meth:`Warehouse.replace` therefore
-writes the new content to a sibling ``__next`` folder first and then
-overwrites the table from that copy; the copy stays until the next
-replace, so a failed overwrite can be repeated from it.
+"""Warehouse storage: staging and mart tables as versioned Parquet folders under one root.
+
+Parquet has no MERGE, and a plan must not overwrite the folder it reads.
+Every table therefore lives in numbered version folders
+(``{table}/v=00000001``, ``v=00000002``, ...).  Replacing a table writes
+the next version while the current one is still being read, and readers
+only ever see versions whose commit marker (``_SUCCESS``) exists, so a
+replace is atomic for them.  Appends go into the current version.  Nothing
+a load writes deletes earlier data: old versions stay on the store until
+an operator prunes them.
+
+Staging tables are partitioned by ``load_date`` and by ``run``: staging a
+batch writes a new run folder under that load date, and a batch reads as
+its latest run, so restaging a day replaces it without removing the old
+files.  The sales fact is partitioned by month.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators.calendar import build_calendar
@@ -31,7 +40,8 @@ MART_TABLES = {
 }
 #: Tables that only ever grow; they are never rewritten by a load.
 APPEND_ONLY = {"events_log", "load_history", "f_sales"}
-PARTITIONS = {"f_sales": ["month"], **{name: ["load_date"] for name in schemas.STAGED}}
+BATCHED = set(schemas.STAGED)
+PARTITIONS = {"f_sales": ["month"], **{name: ["load_date", "run"] for name in BATCHED}}
 
 
 class Warehouse:
@@ -40,6 +50,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Sortable and unique per instance: later runs sort after earlier ones.
+        self.run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._runs = 0
 
     # -- layout
     def namespace(self, table: str) -> str:
@@ -47,7 +60,7 @@ class Warehouse:
             return "mart"
         return "staging"
 
-    def path(self, table: str) -> str:
+    def table_root(self, table: str) -> str:
         return f"{self.root}/{self.namespace(table)}/{table}"
 
     def schema(self, table: str):
@@ -55,105 +68,140 @@ class Warehouse:
             return None
         return MART_TABLES.get(table) or STAGING_TABLES[table]
 
-    # -- create
-    def exists(self, table: str) -> bool:
-        """Whether ``table`` has been written (its folder exists)."""
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return bool(folder.getFileSystem(conf).exists(folder))
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _children(self, folder: str, prefix: str) -> list[str]:
+        fs, hpath = self._fs_path(folder)
+        if not fs.exists(hpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                      if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+    def _committed(self, folder: str) -> bool:
+        fs, hpath = self._fs_path(f"{folder}/_SUCCESS")
+        return bool(fs.exists(hpath))
+
+    def version(self, table: str) -> int | None:
+        """Number of the table's current (latest committed) version, if any."""
+        root = self.table_root(table)
+        for name in reversed(self._children(root, "v=")):
+            if self._committed(f"{root}/{name}"):
+                return int(name[2:])
+        return None
+
+    def path(self, table: str, version: int | None = None) -> str:
+        """Folder of a version of ``table`` (the current one by default)."""
+        version = self.version(table) if version is None else version
+        return f"{self.table_root(table)}/v={(version or 1):08d}"
+
+    def exists(self, table: str) -> bool:
+        return self.version(table) is not None
 
+    # -- create
     def init(self, reset: bool = False) -> "Warehouse":
-        """Write the calendar; with ``reset`` also empty every other table.
+        """Make sure the calendar exists; with ``reset`` start every table afresh.
 
-        Tables that were never written read as empty, so a new warehouse
-        needs no other writes.  ``reset`` drops all content, audit history
-        included; without it existing tables are left alone and the
-        calendar is rewritten (never duplicated).
+        Tables never written read as empty, so a new warehouse needs no
+        other writes.  ``reset`` gives every table a new, empty version
+        (audit history included); earlier versions are left on the store.
         """
         if reset:
             for table, schema in {**STAGING_TABLES, **MART_TABLES}.items():
-                writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
-                if table in PARTITIONS:
-                    writer = writer.partitionBy(*PARTITIONS[table])
-                writer.parquet(self.path(table))
-        build_calendar(self.spark).write.mode("overwrite").parquet(self.path("d_calendar"))
+                self._write_version(table, self.spark.createDataFrame([], schema))
+        if reset or not self.exists("d_calendar"):
+            self._write_version("d_calendar", build_calendar(self.spark))
         return self
 
     # -- read
     def read(self, table: str) -> DataFrame:
         schema = self.schema(table)
-        if schema is not None and not self.exists(table):
+        version = self.version(table)
+        if version is None:
             return self.spark.createDataFrame([], schema)
+        if table in BATCHED:
+            return self._read_runs(table, version, None)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.path(table, version))
 
     def read_batches(self, table: str, load_dates) -> DataFrame:
-        """Rows of the given load_date partitions of a staging table.
+        """Rows of the given batches of a staging table (each batch's latest run).
 
-        Only those partition folders are listed, however many batches the
-        table holds.
+        Only those batches' folders are listed, however many the table holds.
         """
-        import datetime as dt
-        root = self.path(table)
-        folders = [f"{root}/load_date={d}" for d in sorted({str(x) for x in load_dates})]
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        present = [f for f in folders
-                   if jvm.org.apache.hadoop.fs.Path(f).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(f))]
-        if not present:
+        version = self.version(table)
+        if version is None:
             return self.spark.createDataFrame([], self.schema(table))
-        df = (self.spark.read.schema(self.schema(table)).option("basePath", root).parquet(*present))
-        return df.where(F.col("load_date").isin([dt.date.fromisoformat(str(d)) for d in load_dates]))
+        return self._read_runs(table, version, sorted({str(d) for d in load_dates}))
+
+    def _read_runs(self, table: str, version: int, dates: list[str] | None) -> DataFrame:
+        base = self.path(table, version)
+        if dates is None:
+            dates = [name[len("load_date="):] for name in self._children(base, "load_date=")]
+        folders = []
+        for day in dates:
+            runs = self._children(f"{base}/load_date={day}", "run=")
+            if runs:
+                folders.append(f"{base}/load_date={day}/{runs[-1]}")
+        schema = self.schema(table)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        with_run = T.StructType(schema.fields + [T.StructField("run", T.StringType())])
+        df = self.spark.read.schema(with_run).option("basePath", base).parquet(*folders)
+        return df.select(*schema.names)
 
     def calendar(self) -> DataFrame:
         return self.read("d_calendar")
 
     # -- write
-    def replace(self, table: str, df: DataFrame, staged: bool = False) -> None:
-        """Replace rows and schema of ``table`` with ``df``.
+    def _write_version(self, table: str, df: DataFrame) -> None:
+        version = (self.version(table) or 0) + 1
+        writer = df.write.mode("errorifexists")
+        if table in PARTITIONS and table not in BATCHED:
+            writer = writer.partitionBy(*PARTITIONS[table])
+        writer.parquet(self.path(table, version))
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace rows of ``table`` with ``df`` as a new version.
 
-        ``df`` may read ``table`` itself: it is materialised in the
-        ``__next`` copy before the table is overwritten.  Pass
-        ``staged=True`` when ``df`` already reads a materialised copy
-        (see :meth:`materialise`), which then serves as that copy.
+        ``df`` may read the table's current version: the new one is written
+        beside it and becomes current only once committed.
         """
-        target = self.path(table)
         schema = self.schema(table)
-        out = df.select(*schema.names) if schema is not None else df
-        if not staged:
-            copy_path = f"{target}__next"
-            out.write.mode("overwrite").parquet(copy_path)
-            out = self.spark.read.schema(out.schema).parquet(copy_path)
-        out.write.mode("overwrite").parquet(target)
+        self._write_version(table, df.select(*schema.names) if schema is not None else df)
 
     def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to the current version of an append-only table."""
         schema = self.schema(table)
+        version = self.version(table) or 1
         writer = df.select(*schema.names).write.mode("append")
         if table in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[table])
-        writer.parquet(self.path(table))
+        writer.parquet(self.path(table, version))
 
     def replace_batches(self, table: str, df: DataFrame) -> None:
-        """Replace the load_date partitions of a staging table that ``df`` holds.
+        """Replace the batches of a staging table that ``df`` holds.
 
-        A batch's staged rows are the union of its files; other batches keep
-        their partitions, so backfills and replays read staging again
-        without fetching files twice.
+        The rows are written as a new run of each of their load dates;
+        other batches are untouched and the previous runs stay on the store.
         """
+        self._runs += 1
+        run = f"{self.run_id}-{self._runs:04d}"
         schema = self.schema(table)
-        (df.select(*schema.names).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS[table]).parquet(self.path(table)))
+        version = self.version(table) or 1
+        (df.select(*schema.names).withColumn("run", F.lit(run))
+         .write.mode("append").partitionBy(*PARTITIONS[table]).parquet(self.path(table, version)))
 
     def scratch(self, name: str) -> str:
-        """Folder for an intermediate result of a load step."""
-        return f"{self.root}/_scratch/{name}"
+        """Folder for an intermediate result of a load step (private to this run)."""
+        return f"{self.root}/_scratch/{self.run_id}/{name}"
 
     def materialise(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a scratch folder and read it back, cutting its lineage."""
+        """Write ``df`` to a scratch folder of this run and read it back, cutting its lineage."""
         path = self.scratch(name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -170,3 +218,4 @@ class Warehouse:
         current = self.read("sequences").where(F.col("table_name") != table)
         row = self.spark.createDataFrame([(table, int(last_id))], schemas.SEQUENCES)
         self.replace("sequences", current.unionByName(row))
+

@@ -2,10 +2,9 @@
 
 A CSV file stream with the declared schema (header checked per file,
 malformed values fail) adds ``source_file`` and ``load_date`` from each
-file's path.  Each micro-batch appends only rows of files the staging
-table does not hold yet, in one committed write, then audits those files;
-so a micro-batch replayed after a restart neither repeats nor skips a
-file.
+file's path.  Each micro-batch adds only rows of files the staging table
+does not hold yet, in one committed write, then audits those files; so a
+micro-batch replayed after a restart neither repeats nor skips a file.
 """
 
 from __future__ import annotations
@@ -39,13 +38,18 @@ def activity_rows(wh: Warehouse, folder: str, relabel=None, max_files: int | Non
 
 
 def append_new_files(wh: Warehouse, batch: DataFrame) -> None:
-    """Append the rows of files not staged yet, then audit those files."""
+    """Add the rows of files not staged yet to their batches, then audit those files.
+
+    Each touched batch is rewritten as a new run holding its earlier files
+    and the new ones, in one committed write.
+    """
     dates = [r.load_date for r in batch.select("load_date").distinct().collect()]
     if not dates:
         return
-    staged = wh.read_batches("user_activity_log", dates).select("source_file").distinct()
-    fresh = wh.materialise("activity_new", batch.join(staged, "source_file", "left_anti"))
-    wh.append("user_activity_log", fresh)
+    staged = wh.read_batches("user_activity_log", dates)
+    fresh = wh.materialise("activity_new", batch.join(staged.select("source_file").distinct(),
+                                                      "source_file", "left_anti"))
+    wh.replace_batches("user_activity_log", staged.unionByName(fresh.select(*staged.columns)))
     audit = fresh.groupBy("source_file", "load_date").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("user_activity_log").alias("target_table"), "source_file", "rows",
         F.lit("Success").alias("status"), F.lit(None).cast("string").alias("msg"),
