@@ -105,14 +105,26 @@ def batch_validation(orders: DataFrame) -> DataFrame:
             .withColumn("accepted", reduce(lambda a, b: a & b, [F.col(c) == 0 for c in counts])))
 
 
+def accepted_dates(orders: DataFrame, validation: DataFrame | None = None) -> list:
+    """Load dates of the batches that pass :func:`batch_validation`.
+
+    The verdicts hold one row per load date, a number bounded by the days
+    of the calendar, so they are brought to the driver.
+    """
+    validation = batch_validation(orders) if validation is None else validation
+    return sorted(r.load_date for r in validation.where("accepted").select("load_date").collect())
+
+
 def accepted_lines(orders: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Order lines of the batches that pass :func:`batch_validation`.
 
-    The verdict table has one row per load date (bounded by the days in
-    the calendar), so it is broadcast into a semi join.
+    The accepted load dates are computed first and joined back as a small
+    local table (one row per batch), broadcast into a semi join; on a log
+    partitioned by load date the join prunes partitions dynamically, and
+    the plan that uses the lines does not repeat the validation.
     """
-    validation = batch_validation(orders) if validation is None else validation
-    accepted = validation.where("accepted").select("load_date")
+    dates = accepted_dates(orders, validation)
+    accepted = orders.sparkSession.createDataFrame([(d,) for d in dates], "load_date date")
     return orders.join(F.broadcast(accepted), "load_date", "left_semi")
 
 

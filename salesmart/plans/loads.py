@@ -114,6 +114,7 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
     steps: list[tuple] = []
 
     if result.accepted:
+        # One row per accepted batch: a small local table, broadcast.
         accepted = spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
         lines = orders.join(F.broadcast(accepted), "load_date", "left_semi")
         # The steps below scan the accepted lines several times.  A few days

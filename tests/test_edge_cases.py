@@ -18,6 +18,7 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "wh")).init()
 
 
+# Each line breaks one constraint of the mart (made up for the test).
 @pytest.mark.parametrize("bad", [
     line(9, "2022-05-30T09:00:00", 1, "Alder", 10, "Ada", "Lee", 100, "Tea", 1, "1.00"),      # second name
     line(9, "2022-05-30T09:00:00", 1, "ALDER ", 11, "Ed", "Fox", 100, "Tea", 1, "1.00"),      # second city name

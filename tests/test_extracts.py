@@ -43,6 +43,8 @@ def test_relabel_source(spark, tmp_path):
     assert [r.source_file for r in df.collect()] == ["s3://bucket/2022-06-01/u1/x.csv"]
 
 
+# Deliberately broken files, made up for the test: a wrong header, a text id,
+# a decimal quantity and an unparsable time.
 @pytest.mark.parametrize("lines", [
     ["id,when,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount",
      "1,2022-05-30T09:00:00,1,A,10,A,B,1,T,1,1.00"],
