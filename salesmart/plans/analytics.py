@@ -15,6 +15,7 @@ from ..operators.dimensions import dimension_state
 from ..operators.facts import sales_fact
 from ..operators.ranking import strictly_better
 from ..schemas import FACT_KEY
+from ..session import shared_dir
 from .mart import accepted_orders
 
 MONEY = "decimal(20,2)"
@@ -121,6 +122,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-31"
     For each value, p is the number of customers strictly better and the
     score is ``5 - floor(5 * p / N)``; ties share a score.
     """
+    shared_dir(spark)  # the checkpoint below needs the session's shared folder
     base = customer_lifetime(spark, tables_dir).select(
         "customer_id", F.datediff(F.lit(as_of).cast("date"), "last_date").alias("recency_days"),
         F.col("facts").alias("frequency"),
