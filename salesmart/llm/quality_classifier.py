@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import table
-from salesmart.llm.words import SpanHash, Words, mix, row_groups, text_bytes
+from salesmart.llm.words import SpanHash, Words, different, mix, row_groups, text_bytes
 
 #: N-grams are hashed into 2 ** FEATURE_BITS indicators; the last one is always on.
 FEATURE_BITS = 18
@@ -55,7 +55,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     n = len(offsets) - 1
     rows.append(np.arange(n))
     found.append(np.full(n, (1 << FEATURE_BITS) - 1, np.uint64))
-    keys = np.unique((np.concatenate(rows).astype(np.uint64) << np.uint64(FEATURE_BITS)) | np.concatenate(found))
+    keys = different((np.concatenate(rows).astype(np.uint64) << np.uint64(FEATURE_BITS)) | np.concatenate(found))
     ids = (keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32)
     return ids, np.searchsorted(keys, np.arange(n + 1, dtype=np.uint64) << np.uint64(FEATURE_BITS))
 

@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _byte_values(seed: int) -> np.ndarray:
+def byte_values(seed: int) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed * 7919))
 
 
@@ -50,6 +50,12 @@ def _low_powers(seed: int) -> tuple[int, np.ndarray, int, np.ndarray]:
     return base, _powers(base, 1 << _BITS), inverse, _powers(inverse, 1 << _BITS)
 
 
+def different(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order (a sort: faster here than NumPy's hashing)."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class SpanHash:
     """Hashes of any spans of a sequence of 64-bit values."""
 
@@ -124,7 +130,7 @@ class Words:
         return len(self.starts)
 
     def bytes_hash(self, seed: int = 0) -> SpanHash:
-        return SpanHash(_byte_values(seed)[self.data], seed)
+        return SpanHash(byte_values(seed)[self.data], seed)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         return self.bytes_hash(seed).spans(self.starts, self.ends)
