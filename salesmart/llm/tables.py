@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import fresh_dir
 
+#: Lets Spark delete a query's shuffle files when the query ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -15,8 +18,13 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     """`frame` computed once into a new folder under the shared checkpoint folder.
 
     Later steps read the files, so a lost executor costs no recomputation of
-    what led to them.
+    what led to them, and the shuffles of this step free their disk at once.
     """
-    path = fresh_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, path = frame.sparkSession, fresh_dir(frame.sparkSession, label)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(frame.schema).parquet(path)
