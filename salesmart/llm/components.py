@@ -15,6 +15,8 @@ def _towards_least(edges: DataFrame, small: bool) -> DataFrame:
     else:
         sides = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
     least = sides.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    if not small:  # written first, so that the join can split the neighbours of one node
+        least = written(least, "least")
     tied = sides.join(least, "node")
     out = tied.select(F.col("other").alias("a"), F.col("least").alias("b"))
     out = out.union(least.select("node", "least")) if small else tied.filter("other > node").select("other", "least")

@@ -121,7 +121,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
     found = numbered.mapInArrow(runs, "row long, first int, windows int, anchor long, content long")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("same")).filter("n > 1")
-    found = written(found.join(anchors.select("anchor", "same"), "anchor"), "repeated-anchors")
+    # Written first, so that the join below can split the rows of a frequent anchor.
+    anchors = written(anchors.select("anchor", "same"), "anchors")
+    found = written(found.join(anchors, "anchor"), "repeated-anchors")
 
     # One run stands for all with its content where an anchor has several contents.
     contents = (found.filter("not same").groupBy("anchor", "content")

@@ -27,7 +27,7 @@ from salesmart.llm.words import SpanHash, Words, mix, row_groups, row_sums, text
 #: Shingle frequencies are counted in 2 ** SKETCH_BITS buckets, in slices of 2 ** SLICE_BITS.
 SKETCH_BITS, SLICE_BITS = 18, 14
 #: Bits of a set's signature: the parity of its shingles in each bucket.
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 512
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,20 +110,28 @@ def _prefixes(size: int, percent: int, frequencies: np.ndarray):
     return run
 
 
-def _full_sets(size: int):
-    """Sorted shingles and signature of each document."""
+def _signatures(size: int):
+    """A hashed bitmap of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, keys, at in _sets(batch, size):
                 row = np.repeat(np.arange(b - a), np.diff(at))
                 bucket = (mix(keys) >> np.uint64(64 - SIGNATURE_BITS.bit_length() + 1)).astype(np.int64)
-                odd = np.zeros((b - a) * SIGNATURE_BITS, bool)
-                odd[np.flatnonzero(np.bincount(row * SIGNATURE_BITS + bucket, minlength=len(odd)) & 1)] = True
-                bits = np.packbits(odd).view(np.int64)
+                odd = np.bincount(row * SIGNATURE_BITS + bucket, minlength=(b - a) * SIGNATURE_BITS) & 1
+                bits = np.packbits(odd.astype(bool)).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[a:b],
-                    "signature": pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)), pa.array(bits)),
-                    "shingles": pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(keys.view(np.int64)))})
+                    "signature": pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)), pa.array(bits))})
+    return run
+
+
+def _full_sets(size: int):
+    """Each document's shingles in ascending order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, keys, at in _sets(batch, size):
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")[a:b],
+                                                  "shingles": pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(keys.view(np.int64)))})
     return run
 
 
@@ -138,14 +146,18 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.int32())
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether bit counts leave room for enough overlap: each differing bit takes a shingle that only one set has."""
+    apart = sum((F.bit_count(F.col("sign_a")[k].bitwiseXOR(F.col("sign_b")[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
+    return F.floor((F.col("n_a") + F.col("n_b") - apart) / 2) >= _needed(F.col("n_a"), F.col("n_b"), percent)
+
+
+def _links(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     """Those of `pairs` (a, n_a, b, n_b) whose sets are similar, as (a, b)."""
-    signs = sets.select("doc_id", "signature")
-    pairs = (pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b")
-             .withColumn("apart", F.aggregate(F.zip_with("sign_a", "sign_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y))
-             .filter(F.floor((F.col("n_a") + F.col("n_b") - F.col("apart")) / 2) >= _needed(F.col("n_a"), F.col("n_b"), percent)))
-    whole = sets.select("doc_id", "shingles")
-    return (pairs.select("a", "n_a", "b", "n_b").join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
+    pairs = written(pairs.select("a", "n_a", "b", "n_b").distinct(), "pairs")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = written(texts.join(ids, "doc_id").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>"), "shingle-sets")
+    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", _overlap("set_a", "set_b"))
             .filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
 
@@ -170,12 +182,14 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
     early = F.col("place") <= F.col("n") - _needed(F.col("n"), F.col("n"), percent)
     shared = (rare.groupBy("key").agg(F.count("*").alias("sets"), F.max(early).alias("early"), F.max(F.struct("typical", (-F.col("doc_id")).alias("id"), "n")).alias("centre"))
               .filter("sets > 1 and early"))
-    tiles = written(rare.drop("typical").join(shared.select("key", (-F.col("centre.id")).alias("b"), F.col("centre.n").alias("n_b")), "key"), "tiles")
-    sets = written(slim.join(tiles.select("doc_id").distinct(), "doc_id").mapInArrow(_full_sets(shingle), "doc_id long, signature array<long>, shingles array<long>"), "shingle-sets")
+    shared = written(shared.select("key", (-F.col("centre.id")).alias("b"), F.col("centre.n").alias("n_b")), "shared-shingles")
+    tiles = written(rare.drop("typical").join(shared, "key"), "tiles")
+    signs = written(slim.join(tiles.select("doc_id").distinct(), "doc_id").mapInArrow(_signatures(shingle), "doc_id long, signature array<long>"), "signatures")
 
-    similar_size = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    star = tiles.filter(F.col("doc_id") != F.col("b")).filter(similar_size(F.col("n"), F.col("n_b"))).select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b").distinct()
-    groups = connected_components(_links(star, sets, percent))
+    similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    star = tiles.filter("doc_id != b").select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b").filter(similar_size).distinct()
+    star = star.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").filter(_may_link(percent))
+    groups = connected_components(_links(star, slim, percent, shingle))
 
     # Pairs of one tile in different groups, the smaller set first.
     width = -math.log(percent / 100) * 1.01 if percent < 100 else 1.0
@@ -183,14 +197,15 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
                .withColumn("component", F.coalesce("component", "doc_id")).withColumn("band", F.floor(F.log("n") / width)))
     members = written(members, "tile-members")
     open_ = members.groupBy("key").agg((F.min("component") != F.max("component")).alias("open")).filter("open").select("key")
-    members = members.join(open_, "key")
-    small = members.select("key", "band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "place", "component")])
-    large = members.select("key", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "place", "component")])
+    members = written(members.join(open_, "key").join(signs.withColumnRenamed("signature", "sign"), "doc_id"), "open-tiles")
+    columns = ("doc_id", "n", "place", "component", "sign")
+    small = members.select("key", "band", *[F.col(c).alias(f"{c}_a") for c in columns])
+    large = members.select("key", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"{c}_b") for c in columns])
     needed = _needed(F.col("n_a"), F.col("n_b"), percent)
     pairs = (small.join(large, ["key", "band"]).filter("component_a != component_b and (n_a < n_b or n_a = n_b and doc_id_a < doc_id_b)")
-             .filter((F.col("place_a") <= F.col("n_a") - needed) & (F.col("place_b") <= F.col("n_b") - needed))
-             .select(F.col("doc_id_a").alias("a"), "n_a", F.col("doc_id_b").alias("b"), "n_b").distinct())
-    groups = connected_components(groups.toDF("a", "b").union(_links(pairs, sets, percent)))
+             .filter((F.col("place_a") <= F.col("n_a") - needed) & (F.col("place_b") <= F.col("n_b") - needed) & _may_link(percent))
+             .select(F.col("doc_id_a").alias("a"), "n_a", F.col("doc_id_b").alias("b"), "n_b"))
+    groups = connected_components(groups.toDF("a", "b").union(_links(pairs, slim, percent, shingle)))
 
     # Rows of one document, or of one class, that differ are tied through their ids.
     classes = classes.join(groups.toDF("class_id", "component"), "class_id", "left").select("set0", "set1", "n", F.coalesce("component", "class_id").alias("component_id"))
