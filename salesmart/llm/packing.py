@@ -86,14 +86,18 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int
                 continue
             gap = gaps[at]
             first, count = held[gap].pop()
-            used = min(count, left)
+            # What a piece leaves of the smallest gap is smaller still, so the next piece goes there while it fits.
+            each = min(gap // length, left)
+            used = min(count, left // each)
             if used < count:
                 held[gap].append((first + used, count - used))
             if not held[gap]:
                 del held[gap], gaps[at]
-            runs.append((length, rank, rank + used - 1, first, size - gap))
-            put(gap - length, (first, used))
-            rank, left = rank + used, left - used
+            for k in range(each):
+                runs.append((length, rank, rank + used - 1, first, size - gap + k * length))
+                rank += used
+            put(gap - each * length, (first, used))
+            left -= each * used
     return runs
 
 
