@@ -57,6 +57,15 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / F.lit(100.0 + percent) - 1e-9)
 
 
+def _signatures(keys: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A hashed bitmap of each set."""
+    sets = len(at) - 1
+    bucket = (mix(keys) >> np.uint64(64 - SIGNATURE_BITS.bit_length() + 1)).astype(np.int64)
+    odd = np.bincount(np.repeat(np.arange(sets), np.diff(at)) * SIGNATURE_BITS + bucket, minlength=sets * SIGNATURE_BITS) & 1
+    bounds = np.arange(sets + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
+
+
 def _profiles(size: int):
     """A row for each document, then rows with slices of the partition's shingle counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +76,12 @@ def _profiles(size: int):
                 sums = [np.append(np.uint64(0), np.cumsum(mix(keys + np.uint64(seed)))) for seed in (1, 2)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[a:b], "n": np.diff(at), **{f"set{k}": (x[at[1:]] - x[at[:-1]]).view(np.int64) for k, x in enumerate(sums)},
+                    "signature": _signatures(keys, at),
                     "slice": pa.nulls(b - a, pa.int32()), "counts": pa.nulls(b - a, pa.binary())})
         used = [k for k in range(len(counts) >> SLICE_BITS) if counts[k << SLICE_BITS:(k + 1) << SLICE_BITS].any()]
         empty = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_pydict({"doc_id": empty, "n": empty, "set0": empty, "set1": empty, "slice": pa.array(used, pa.int32()),
+        yield pa.RecordBatch.from_pydict({"doc_id": empty, "n": empty, "set0": empty, "set1": empty,
+                                          "signature": pa.nulls(len(used), pa.list_(pa.int64())), "slice": pa.array(used, pa.int32()),
                                           "counts": pa.array([counts[k << SLICE_BITS:(k + 1) << SLICE_BITS].tobytes() for k in used], pa.binary())})
     return run
 
@@ -94,8 +105,7 @@ def _prefixes(size: int, percent: int, frequencies: np.ndarray):
     """The rarest shingles of each set, of which every similar set shares one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for a, _, keys, at in _sets(batch, size):
+            for a, b, keys, at in _sets(batch, size):
                 n = np.diff(at)
                 row = np.repeat(np.arange(len(n)), n)
                 often = frequencies[(keys >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
@@ -103,25 +113,10 @@ def _prefixes(size: int, percent: int, frequencies: np.ndarray):
                 order = np.lexsort((keys, often, row))
                 place = np.arange(len(keys)) - at[row]
                 chosen = np.flatnonzero(place <= n[row] - -(-percent * n[row] // 100))
-                row = row[chosen]
-                yield pa.RecordBatch.from_pydict({
-                    "key": keys[order[chosen]].view(np.int64), "doc_id": ids[row + a], "n": n[row].astype(np.int32),
-                    "place": place[chosen].astype(np.int32), "typical": typical[row]})
-    return run
-
-
-def _signatures(size: int):
-    """A hashed bitmap of each document's set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, keys, at in _sets(batch, size):
-                row = np.repeat(np.arange(b - a), np.diff(at))
-                bucket = (mix(keys) >> np.uint64(64 - SIGNATURE_BITS.bit_length() + 1)).astype(np.int64)
-                odd = np.bincount(row * SIGNATURE_BITS + bucket, minlength=(b - a) * SIGNATURE_BITS) & 1
-                bits = np.packbits(odd.astype(bool)).view(np.int64)
+                bounds = np.searchsorted(row[chosen], np.arange(len(n) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[a:b],
-                    "signature": pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)), pa.array(bits))})
+                    "doc_id": batch.column("doc_id")[a:b], "n": n.astype(np.int32), "typical": typical,
+                    "keys": pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[order[chosen]].view(np.int64)))})
     return run
 
 
@@ -172,19 +167,21 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
     outside all links and have no component_id.
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = written(slim.mapInArrow(_profiles(shingle), "doc_id long, n long, set0 long, set1 long, slice int, counts binary"), "shingle-profiles")
+    found = written(slim.mapInArrow(_profiles(shingle), "doc_id long, n long, set0 long, set1 long, signature array<long>, slice int, counts binary"), "shingle-profiles")
     profiles = found.filter("slice is null").select("doc_id", "n", "set0", "set1")
     classes = written(profiles.filter("n > 0 and doc_id is not null").groupBy("set0", "set1", "n").agg(F.min("doc_id").alias("class_id")), "classes")
 
-    texts = slim.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
-    rare = written(texts.mapInArrow(_prefixes(shingle, percent, _frequencies(found)), "key long, doc_id long, n int, place int, typical long"), "rare-shingles")
+    # Copies leave after the texts have shrunk to their rarest shingles, so no text is shuffled.
+    rare = slim.mapInArrow(_prefixes(shingle, percent, _frequencies(found)), "doc_id long, n int, typical long, keys array<long>")
+    rare = written(rare.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id"), "rare-shingles")
+    rare = rare.select("doc_id", "n", "typical", F.posexplode("keys").alias("place", "key"))
     # The smaller set of a similar pair has the shared shingle this early.
     early = F.col("place") <= F.col("n") - _needed(F.col("n"), F.col("n"), percent)
     shared = (rare.groupBy("key").agg(F.count("*").alias("sets"), F.max(early).alias("early"), F.max(F.struct("typical", (-F.col("doc_id")).alias("id"), "n")).alias("centre"))
               .filter("sets > 1 and early"))
     shared = written(shared.select("key", (-F.col("centre.id")).alias("b"), F.col("centre.n").alias("n_b")), "shared-shingles")
     tiles = written(rare.drop("typical").join(shared, "key"), "tiles")
-    signs = written(slim.join(tiles.select("doc_id").distinct(), "doc_id").mapInArrow(_signatures(shingle), "doc_id long, signature array<long>"), "signatures")
+    signs = written(found.select("doc_id", "signature").join(tiles.select("doc_id").distinct(), "doc_id"), "signatures")
 
     similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     star = tiles.filter("doc_id != b").select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b").filter(similar_size).distinct()
