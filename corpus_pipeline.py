@@ -33,9 +33,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that could be told, with that language in `lang`."""
-    rows = _numbered(docs)
-    found = identify(rows.select("row", "doc.text", "doc.lang", "doc.source"), key="row").filter("kept").select("row", "language")
-    return rows.join(found, "row").select(*_columns(docs, lang=F.col("language")))
+    found = identify(docs.select(F.struct("*").alias("doc"), "text", "lang", "source"), key="doc")
+    return found.filter("kept").select(*_columns(docs, lang=F.col("language")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ is smoothed towards the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,29 +67,31 @@ def train(docs: DataFrame, text: str, declared: str, rows: int = 8_000) -> tuple
     return [r["label"] for r in found] or ["und"], np.log(table_ / table_.sum(1, keepdims=True)).T.astype(np.float32).copy()
 
 
-def _text_evidence(model: np.ndarray, temper: float):
-    """Adds the posterior of each text under a flat prior, and its number of letters."""
-    def posterior(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        row, key = _trigrams(data, offsets)
-        at = np.searchsorted(row, np.arange(len(offsets)))
-        sums = np.concatenate([np.zeros((1, model.shape[1])), np.cumsum(model[key], 0, dtype=np.float64)])
-        logs = (sums[at[1:]] - sums[at[:-1]]) * temper
-        logs = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -30))
-        return logs / logs.sum(1, keepdims=True), np.diff(at)
+def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Column]:
+    """A column function giving each text's posterior under a flat prior, and its number of letters."""
+    kind = pa.struct([("evidence", pa.list_(pa.float64())), ("letters", pa.int64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            for a, b in row_groups(offsets):
-                found, letters = posterior(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                yield pa.RecordBatch.from_pydict({
-                    **{c: batch.column(c)[a:b] for c in ("doc_id", "host", "suffix", "declared")},
-                    "letters": letters, "evidence": pa.array(list(found), pa.list_(pa.float64()))})
-    return run
+    def run(texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        parts = []
+        for a, b in row_groups(offsets, 1 << 20):
+            row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            at = np.searchsorted(row, np.arange(b - a + 1))
+            full = at[1:] > at[:-1]
+            logs = np.zeros((b - a, model.shape[1]))
+            if full.any():
+                logs[full] = np.add.reduceat(model[key], at[:-1][full], axis=0, dtype=np.float64) * temper
+            shares = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -30))
+            shares /= shares.sum(1, keepdims=True)
+            bounds = pa.array(np.arange(b - a + 1, dtype=np.int32) * model.shape[1])
+            parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(shares.ravel())), pa.array(np.diff(at))], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return F.arrow_udf(run, "evidence array<double>, letters long")
 
 
 def _totals(names: int) -> list[Column]:
-    return [F.sum(F.col("evidence")[k]).alias(f"t{k}") for k in range(names)]
+    return [F.sum(f"t{k}").alias(f"t{k}") for k in range(names)]
 
 
 def _smoothed(counts: DataFrame, key: str, names: int, parent: list[Column], weight: float, out: str) -> DataFrame:
@@ -103,18 +105,20 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     """One row per document: `key`, language, confidence, text_language, letters and `kept`.
 
     A document is kept if it has letters and the fused posterior of its best
-    language reaches `min_confidence`.  A null or unknown declaration, host or
+    language reaches `min_confidence`.  `key` may be any column, a struct of the
+    whole document too.  A null or unknown declaration, host or
     suffix adds no evidence of its own; a null text is an empty one.  Ties
     between languages go to the first by name.
     """
     labels, model = train(docs, text, declared)
     n = len(labels)
     names = F.array(*[F.lit(x) for x in labels])
-    slim = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+    evidence = _text_evidence(model, temper)
+    slim = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        (F.coalesce(F.col(suffix), F.lit("")) if suffix else F.lit("")).alias("suffix"),
-                       F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("declared"), F.col(text).alias("text"))
-    kind = dict(slim.dtypes)["doc_id"]
-    found = written(slim.mapInArrow(_text_evidence(model, temper), f"doc_id {kind}, host string, suffix string, declared string, letters long, evidence array<double>"), "language-evidence")
+                       F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("declared"), evidence(F.col(text)).alias("seen"))
+    # Texts are read twice, here for the sums and below for the verdicts, so that they are never shuffled or stored.
+    found = written(slim.groupBy("suffix", "host", "declared").agg(*[F.sum(F.col("seen.evidence")[k]).alias(f"t{k}") for k in range(n)]), "language-evidence")
 
     # Sums over the corpus: one row, and one for each known declaration.
     total = found.agg(*_totals(n)).first()
@@ -125,16 +129,18 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
 
     suffixes = _smoothed(found.groupBy("suffix").agg(*_totals(n)), "suffix", n, [F.lit(x) for x in corpus], weight, "suffix_prior")
     hosts = found.groupBy("suffix", "host").agg(*_totals(n)).join(suffixes, "suffix")
-    hosts = _smoothed(hosts, "host", n, [F.col("suffix_prior")[k] for k in range(n)], weight, "prior").select("suffix", "host", "prior")
+    hosts = _smoothed(hosts, "host", n, [F.col("suffix_prior")[k] for k in range(n)], weight, "prior")
+    hosts = written(hosts.select("suffix", "host", "prior"), "host-priors")
 
     place = F.array_position(names, F.col("declared"))
     declared_ = F.when(place > 0, F.element_at(agrees, F.when(place > 0, place.cast("int")).otherwise(1)))
-    fused = F.array(*[F.col("evidence")[k] * F.col("prior")[k] * F.coalesce(F.col("declaration")[k], F.lit(1.0)) for k in range(n)])
+    fused = F.array(*[F.col("seen.evidence")[k] * F.col("prior")[k] * F.coalesce(F.col("declaration")[k], F.lit(1.0)) for k in range(n)])
     best = F.array_max("fused")
-    return (found.join(hosts, ["suffix", "host"], "left").withColumn("declaration", declared_).withColumn("fused", fused)
-            .select(F.col("doc_id").alias(key), F.element_at(names, F.array_position("fused", best).cast("int")).alias("language"),
+    return (slim.join(hosts, ["suffix", "host"], "left").withColumn("declaration", declared_).withColumn("fused", fused)
+            .select(F.col("doc").alias(key), F.element_at(names, F.array_position("fused", best).cast("int")).alias("language"),
                     (best / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).alias("confidence"),
-                    F.when(F.col("letters") > 0, F.element_at(names, F.array_position("evidence", F.array_max("evidence")).cast("int"))).alias("text_language"), "letters")
+                    F.when(F.col("seen.letters") > 0, F.element_at(names, F.array_position("seen.evidence", F.array_max("seen.evidence")).cast("int"))).alias("text_language"),
+                    F.col("seen.letters").alias("letters"))
             .withColumn("kept", (F.col("letters") > 0) & (F.col("confidence") >= min_confidence)))
 
 
