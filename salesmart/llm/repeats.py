@@ -125,15 +125,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     anchors = written(anchors.select("anchor", "same"), "anchors")
     found = written(found.join(anchors, "anchor"), "repeated-anchors")
 
-    # One run stands for all with its content where an anchor has several contents.
-    contents = (found.filter("not same").groupBy("anchor", "content")
+    # Runs with equal contents are repeats as they stand; where an anchor has several contents, one run stands for each.
+    contents = (found.groupBy("anchor", "content", "same")
                 .agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at")))
-    chosen = contents.groupBy("at.row").agg(F.collect_list(F.struct("at.first", "at.windows", (F.col("copies") == 1).alias("alone"))).alias("runs"))
+    chosen = contents.filter("not same").groupBy("at.row").agg(F.collect_list(F.struct("at.first", "at.windows", (F.col("copies") == 1).alias("alone"))).alias("runs"))
     single = written(numbered.join(chosen, "row").mapInArrow(windows, "key long, key2 long, row long, first int, alone boolean"), "windows")
     twice = single.groupBy("key", "key2").agg(F.count("*").alias("n")).filter("n > 1")
 
-    spans = (found.filter("same").select("row", "first", "windows")
-             .unionByName(found.filter("not same").join(contents.filter("copies > 1"), ["anchor", "content"], "left_semi").select("row", "first", "windows"))
+    spans = (found.join(contents.filter("copies > 1"), ["anchor", "content"], "left_semi").select("row", "first", "windows")
              .unionByName(single.filter("alone").join(twice, ["key", "key2"], "left_semi").select("row", "first", F.lit(1).alias("windows"))))
     spans = written(spans.groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("runs")), "repeated-spans")
 
