@@ -51,7 +51,9 @@ class PieceModel:
         keys = SpanHash(byte_values(5)[data], 5).spans(np.append(0, ends[:-1]), ends)
         order = np.argsort(keys)
         self._keys, self._ids = keys[order], np.array(ids, np.int32)[order]
-        self._logs = (-np.log(ranks + 10.0) / temperature)[order]
+        self._logs = (-np.log(ranks + 10.0) / temperature)[order].astype(np.float32)
+        self._maybe = np.zeros(1 << 22, bool)  # first bits of the pieces' hashes: rules out most of what is no piece
+        self._maybe[(keys >> np.uint64(42)).astype(np.int64)] = True
         self._rare = -(np.log(size) + 5) / temperature
         self.longest = max(len(self.spelt[k].decode()) for k in ids)
         self.sizes = np.array([len(x) for x in self.spelt])
@@ -68,31 +70,33 @@ class PieceModel:
         inside = np.arange(len(chars)) - np.repeat(first, sizes) + 1  # characters of the word up to here
         at = np.append(chars, len(text))
         sums = SpanHash(byte_values(5)[text], 5)
-        logs = np.full((self.longest, len(chars)), -np.inf)
-        ids = np.full((self.longest, len(chars)), -1, np.int32)
+        logs = np.full((len(chars), self.longest), -np.inf, np.float32)
+        ids = np.full((len(chars), self.longest), -1, np.int32)
         for n in range(1, self.longest + 1):
             last = np.flatnonzero(inside >= n)
             keys = sums.spans(at[last - n + 1], at[last + 1])
+            maybe = self._maybe[(keys >> np.uint64(42)).astype(np.int64)]
+            keys, last = keys[maybe], last[maybe]
             place = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
             known = self._keys[place] == keys
-            logs[n - 1, last[known]], ids[n - 1, last[known]] = self._logs[place[known]], self._ids[place[known]]
-        logs[0, ids[0] < 0] = self._rare
+            logs[last[known], n - 1], ids[last[known], n - 1] = self._logs[place[known]], self._ids[place[known]]
+        logs[ids[:, 0] < 0, 0] = self._rare
         # Forward pass: reached[k] sums all ways to spell the word up to its k-th character.
-        reached = np.zeros(len(chars))
+        reached = np.zeros(len(chars), np.float32)
         order = np.argsort(-sizes, kind="stable")
         longer = np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0) + 1), "right")
         for k, count in enumerate(longer.tolist()):
             here = first[order[:count]] + k
             reach = min(k + 1, self.longest)
-            ways = logs[:reach, here]
-            ways[:min(k, reach)] += np.stack([reached[here - n] for n in range(1, min(k, reach) + 1)]) if k else 0
-            most = ways.max(0)
-            shares = np.exp(ways - most)
-            total = shares.sum(0)
-            reached[here] = most + np.log(total)
-            logs[:reach, here] = np.cumsum(shares, 0) / total
-            logs[reach:, here] = 2.0
-        return first, sizes, at, logs.T.astype(np.float32), ids
+            ways = logs[here, :reach]
+            for n in range(1, min(k, reach) + 1):
+                ways[:, n - 1] += reached[here - n]
+            most = ways.max(1)
+            shares = np.cumsum(np.exp(ways - most[:, None]), 1)
+            reached[here] = most + np.log(shares[:, -1])
+            logs[here, :reach] = shares / shares[:, -1:]
+            logs[here, reach:] = 2.0
+        return first, sizes, at, logs, ids
 
     def sample(self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the offset of each text's first; `keys` seed the draws."""
@@ -118,7 +122,7 @@ class PieceModel:
             draw = (mix(seed + end.astype(np.uint64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
             length = (shares[here] <= draw[:, None]).sum(1)  # pieces of one character more than this
             start = at[here - length] + shift
-            chosen = ids[length, here]
+            chosen = ids[here, length]
             out[start] = chosen
             spelt = np.flatnonzero(chosen < 0)
             if len(spelt):
@@ -153,7 +157,7 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0, temperature: float
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             seeds = mix(batch.column("seed").to_numpy().view(np.uint64) + np.uint64(seed))
-            for a, b in row_groups(offsets, 1 << 20):
+            for a, b in row_groups(offsets, 4 << 20):
                 text, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 ids, bounds = pieces.sample(text, at, seeds[a:b])
                 back, ends = pieces.decode(ids, bounds)
