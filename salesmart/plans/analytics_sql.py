@@ -217,7 +217,7 @@ RESEARCH_VS_SALES_SHARE = PRELUDE + "," + _RESEARCH_WEEKLY + f""",
 categories AS ({LATEST_PRICE_PER_ITEM}),
 ours AS (
   SELECT {WEEK.format('f.sale_date')} AS week_start, c.category_id, CAST(sum(f.quantity) AS BIGINT) AS our_units
-  FROM facts f JOIN categories c USING (item_id) GROUP BY 1, 2
+  FROM facts f JOIN categories c USING (item_id) WHERE c.category_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT week_start, category_id, o.our_units, r.market_qty,
   CASE WHEN r.market_qty <> 0 THEN CAST(o.our_units AS DOUBLE) / CAST(r.market_qty AS DOUBLE) END AS share

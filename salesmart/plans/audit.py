@@ -36,7 +36,7 @@ def append_events(wh: Warehouse, rows: DataFrame, proc_name: str = "Upload") ->
     """Append file rows (target_table, source_file, rows, status, msg, duration_ms, target_date)."""
     full = rows.select(
         F.localtimestamp().alias("datetime"), F.lit(proc_name).alias("proc_name"),
-        "target_table", F.substring("source_file", 1, MESSAGE_LIMIT).alias("source_file"),
+        "target_table", "source_file",
         F.col("duration_ms").cast("int").alias("duration_ms"),
         F.col("rows").cast("long").alias("rows"), "status",
         F.substring("msg", 1, MESSAGE_LIMIT).alias("msg"), "target_date")

@@ -63,6 +63,8 @@ def load_increment(wh: Warehouse, files: list[tuple[str, str]], load_date,
     day = dt.date.fromisoformat(str(load_date))
     orders = wh.read_batches("user_orders_log", [day])
     result = apply_batches(wh, orders, proc_name="upload_inc")
+    if result.inserted_facts is None:  # a day without orders
+        return wh.read("f_sales").select(*schemas.FACT_KEY, "status").limit(0)
     return result.inserted_facts.select(*schemas.FACT_KEY, "status")
 
 

@@ -36,9 +36,6 @@ from ..operators.retention import PERIOD_NAMES, customer_retention
 from ..sources.warehouse import Warehouse
 from .audit import append_load_history
 
-#: Largest number of accepted lines a load keeps cached between its steps.
-CACHE_LIMIT_ROWS = 50_000_000
-
 #: Order in which the steps run and are audited.
 STEPS = ["d_item", "d_customer", "d_city", "f_sales", "f_customer_retention"]
 
@@ -117,16 +114,8 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         # One row per accepted batch: a small local table, broadcast.
         accepted = spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
         lines = orders.join(F.broadcast(accepted), "load_date", "left_semi")
-        # The steps below scan the accepted lines several times.  A few days
-        # of lines are cached; a large backfill re-reads its (column-pruned)
-        # Parquet instead of caching the whole order log.
-        cached = sum(r.lines for r in verdicts if r.accepted) <= CACHE_LIMIT_ROWS
-        if cached:
-            lines = lines.persist()
-
         # Rows each batch upserts per dimension: its distinct natural keys.
-        # One row per batch, bounded by the calendar, so it is collected;
-        # computing it also fills the cache of ``lines`` for the steps below.
+        # One row per batch, bounded by the calendar, so it is collected.
         keys_per_batch = {r.load_date: r for r in lines.groupBy("load_date").agg(
             *[F.countDistinct(schemas.DIMENSIONS[t][0]).alias(t) for t in STEPS[:3]]).collect()}
 
@@ -137,9 +126,18 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
             dims = {t: pool.submit(_timed, merge_dimension, wh, t, lines) for t in STEPS[:3]}
             facts = pool.submit(_timed, insert_facts, wh, lines, calendar, carry_status, null_safe)
             touched_job = pool.submit(_touched_periods, wh, lines, period)
+            thrown = {table: future.exception() for table, future in {**dims, "f_sales": facts, "f_customer_retention": touched_job}.items()}
             for table, future in dims.items():
-                _, ms = future.result()
-                steps.extend((table, d, keys_per_batch[d][table], "Success", None, ms) for d in result.accepted)
+                if not thrown[table]:
+                    steps.extend((table, d, keys_per_batch[d][table], "Success", None, future.result()[1]) for d in result.accepted)
+            if any(thrown.values()):
+                if not thrown["f_sales"]:
+                    (_, per_batch), ms = facts.result()
+                    steps.extend(("f_sales", d, per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
+                first = next(filter(None, thrown.values()))
+                thrown["f_customer_retention"] = thrown["f_customer_retention"] or first  # the report needs all the others
+                _audit_failures(wh, proc_name, steps, thrown, result.accepted)
+                raise first
             (new, facts_per_batch), ms = facts.result()
             result.inserted_facts = new
             steps.extend(("f_sales", d, facts_per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
@@ -148,27 +146,39 @@ def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc
         # ---- report: recompute the periods the batches touch
         t0 = time.monotonic()
         result.touched_periods = touched
-        refresh_report(wh, touched, period, carry_status)
+        try:
+            refresh_report(wh, touched, period, carry_status)
+        except Exception as error:
+            _audit_failures(wh, proc_name, steps, {"f_customer_retention": error}, result.accepted)
+            raise
         ms = int((time.monotonic() - t0) * 1000)
         steps.extend(("f_customer_retention", d, periods_per_batch.get(d, 0), "Success", None, ms)
                      for d in result.accepted)
-        if cached:
-            lines.unpersist()
 
     for d in result.rejected:
         steps.extend((table, d, 0, "Error", "batch rejected by validation", 0) for table in STEPS)
 
     if steps:
-        rows = spark.createDataFrame(
-            [(t, "user_orders_log", d, int(n), st, msg, int(ms)) for t, d, n, st, msg, ms in steps],
-            "target_table string, source_table string, target_date date, rows bigint, status string, "
-            "msg string, duration_ms bigint")
-        append_load_history(wh, rows, proc_name)
+        _audit(wh, proc_name, steps)
     if result.rejected and raise_on_reject:
         raise RejectedBatches(result)
     return result
 
 
+def _audit(wh: Warehouse, proc_name: str, steps: list[tuple]) -> None:
+    rows = wh.spark.createDataFrame(
+        [(t, "user_orders_log", d, int(n), st, msg, int(ms)) for t, d, n, st, msg, ms in steps],
+        "target_table string, source_table string, target_date date, rows bigint, status string, "
+        "msg string, duration_ms bigint")
+    append_load_history(wh, rows, proc_name)
+
+
+def _audit_failures(wh: Warehouse, proc_name: str, steps: list[tuple], thrown: dict[str, BaseException | None], dates) -> None:
+    """Record the steps that were done, and an 'Error' row per batch for each one that failed."""
+    _audit(wh, proc_name, steps + [(table, d, 0, "Error", f"{type(error).__name__}: {error}", 0)
+                                   for table, error in thrown.items() if error for d in dates])
+
+
 def _timed(fn, *args):
     t0 = time.monotonic()
     out = fn(*args)

@@ -22,8 +22,8 @@ def research_weekly_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def research_vs_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Our weekly units per category against the market's units."""
-    categories = latest_price_per_item(spark, tables_dir).select("item_id", "category_id")
+    """Our weekly units per category against the market's units; items without a category are left out."""
+    categories = latest_price_per_item(spark, tables_dir).select("item_id", "category_id").dropna()
     facts = _facts(spark, tables_dir)
     ours = (facts.groupBy(week_start(F.col("sale_date")).alias("week_start"), "item_id")
             .agg(F.sum("quantity").alias("units"))

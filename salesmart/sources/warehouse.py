@@ -142,11 +142,11 @@ class Warehouse:
         base = self.path(table, version)
         if dates is None:
             dates = [name[len("load_date="):] for name in self._children(base, "load_date=")]
-        folders = []
+        folders, done = [], set(self._children(f"{base}/_runs", "run="))
         for day in dates:
-            runs = self._children(f"{base}/load_date={day}", "run=")
+            runs = [run for run in self._children(f"{base}/load_date={day}", "run=") if run in done]
             if runs:
-                folders.append(f"{base}/load_date={day}/{runs[-1]}")
+                folders.append(f"{base}/load_date={day}/{runs[-1]}")  # run names sort by time
         schema = self.schema(table)
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -159,7 +159,8 @@ class Warehouse:
 
     # -- write
     def _write_version(self, table: str, df: DataFrame) -> None:
-        version = (self.version(table) or 0) + 1
+        # Past every existing folder: an interrupted write may have left one.
+        version = max([int(name[2:]) for name in self._children(self.table_root(table), "v=")], default=0) + 1
         writer = df.write.mode("errorifexists")
         if table in PARTITIONS and table not in BATCHED:
             writer = writer.partitionBy(*PARTITIONS[table])
@@ -183,11 +184,12 @@ class Warehouse:
             writer = writer.partitionBy(*PARTITIONS[table])
         writer.parquet(self.path(table, version))
 
-    def replace_batches(self, table: str, df: DataFrame) -> None:
-        """Replace the batches of a staging table that ``df`` holds.
+    def replace_batches(self, table: str, df: DataFrame, dates=()) -> None:
+        """Replace the batches of a staging table that ``df`` holds, and those of ``dates`` even without rows.
 
         The rows are written as a new run of each of their load dates;
         other batches are untouched and the previous runs stay on the store.
+        Readers see the run once its marker under ``_runs`` exists.
         """
         self._runs += 1
         run = f"{self.run_id}-{self._runs:04d}"
@@ -195,6 +197,10 @@ class Warehouse:
         version = self.version(table) or 1
         (df.select(*schema.names).withColumn("run", F.lit(run))
          .write.mode("append").partitionBy(*PARTITIONS[table]).parquet(self.path(table, version)))
+        base = self.path(table, version)
+        for folder in [*(f"load_date={day}" for day in dates), "_runs"]:
+            fs, path = self._fs_path(f"{base}/{folder}/run={run}")
+            fs.mkdirs(path)
 
     def scratch(self, name: str) -> str:
         """Folder for an intermediate result of a load step (private to this run)."""

@@ -32,7 +32,7 @@ def activity_rows(wh: Warehouse, folder: str, relabel=None, max_files: int | Non
     if relabel:
         local, label = relabel
         path = F.when(path.startswith(local),
-                      F.concat(F.lit(label), F.substring(path, len(local) + 1, 1 << 20))).otherwise(path)
+                      F.concat(F.lit(label), path.substr(F.lit(len(local) + 1), F.length(path)))).otherwise(path)
     return (rows.withColumn("source_file", path)
             .withColumn("load_date", F.to_date(F.regexp_extract("source_file", DATE_IN_PATH, 1))))
 

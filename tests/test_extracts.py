@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from salesmart.plans import loads
+from salesmart.plans.jobs import load_increment
 from salesmart.plans.staging import StagingFailed, stage_extracts
 from salesmart.sources.extracts import read_extract, read_inferred
 from salesmart.sources.warehouse import Warehouse
@@ -95,3 +97,31 @@ def test_staging_audits_every_file(spark, tmp_path):
     events = wh.read("events_log").collect()
     assert len(events) == 3 and all(r.target_date == dt.date(2022, 6, 1) for r in events)
     assert all(r.msg is None or len(r.msg) <= 1000 for r in events)
+
+
+def test_undated_paths_take_the_load_date(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh")).init()
+    orders = write(tmp_path, "in/user_order_log_inc.csv", [ORDER_HEADER, "1,2022-05-30T09:00:00,1,A,10,A,B,1,T,1,1.00"])
+    facts = load_increment(wh, [("user_order_log_inc", orders)], "2022-06-01")
+    assert facts.count() == 1
+    assert [r.load_date for r in wh.read("user_orders_log").collect()] == [dt.date(2022, 6, 1)]
+
+
+def test_a_day_without_orders_adds_nothing(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh")).init()
+    orders = write(tmp_path, "r/2022-06-01/u/user_order_log_inc.csv", [ORDER_HEADER])
+    assert load_increment(wh, [("user_order_log_inc", orders)], "2022-06-01").count() == 0
+
+
+def test_a_failing_step_is_audited(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh")).init()
+    orders = write(tmp_path, "r/2022-06-01/u/user_order_log_inc.csv", [ORDER_HEADER, "1,2022-05-30T09:00:00,1,A,10,A,B,1,T,1,1.00"])
+
+    def broken(*_):
+        raise OSError("the store is away")
+
+    monkeypatch.setattr(loads, "refresh_report", broken)
+    with pytest.raises(OSError):
+        load_increment(wh, [("user_order_log_inc", orders)], "2022-06-01")
+    history = {r.target_table: r.status for r in wh.read("load_history").collect()}
+    assert history == {"d_city": "Success", "d_customer": "Success", "d_item": "Success", "f_sales": "Success", "f_customer_retention": "Error"}

@@ -39,3 +39,21 @@ def test_reset_starts_every_table_afresh(spark, tmp_path):
     assert wh.read("d_item").count() == 0
     assert wh.calendar().count() == 29220
     assert os.path.isdir(wh.path("d_item", 1))
+
+
+def test_leftovers_of_interrupted_writes_are_passed_over(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh")).init()
+    wh.replace("d_city", spark.createDataFrame([(1, 1, "Alder")], schemas.D_CITY))
+    os.makedirs(wh.path("d_city", 2))
+    wh.replace("d_city", spark.createDataFrame([(1, 1, "Birch")], schemas.D_CITY))
+    assert [r.city_name for r in wh.read("d_city").collect()] == ["Birch"]
+    wh.replace_batches("user_orders_log", batch(spark, BATCH_1, DAY_1))
+    os.makedirs(f"{wh.path('user_orders_log')}/load_date={DAY_1}/run=9999-torn")
+    assert wh.read_batches("user_orders_log", [DAY_1]).count() == len(BATCH_1)
+
+
+def test_restaging_a_day_without_rows_empties_it(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh")).init()
+    wh.replace_batches("user_orders_log", batch(spark, BATCH_1, DAY_1))
+    wh.replace_batches("user_orders_log", batch(spark, BATCH_1, DAY_1).limit(0), [DAY_1])
+    assert wh.read("user_orders_log").count() == 0
