@@ -5,8 +5,8 @@ rarest that a similar set must share with it; classes meet in tiles of one such
 shingle and one band of set sizes.  Before all pairs of a tile are looked at, its
 members are compared with its most typical one, which joins large groups of near
 copies; after that only pairs from different groups are left.  Hashed bitmaps
-bound the overlap of a pair from above, and the sets of the remaining pairs are
-intersected exactly.
+bound the overlap of a pair from above, short ones within the tiles and then ones
+as long as the sets; the sets of the remaining pairs are intersected exactly.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from salesmart.llm.words import SpanHash, Words, mix, row_groups, row_sums, text
 
 #: Shingle frequencies are counted in 2 ** SKETCH_BITS buckets, in slices of 2 ** SLICE_BITS.
 SKETCH_BITS, SLICE_BITS = 18, 14
-#: Bits of a set's signature: the parity of its shingles in each bucket.
+#: Bits of a set's short signature: the parity of its shingles in each bucket.
 SIGNATURE_BITS = 512
 
 
@@ -66,6 +66,16 @@ def _signatures(keys: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
 
 
+def _long_signatures(keys: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A hashed bitmap of each set with a bit for each shingle or up to twice as many: 64 times a power of two."""
+    n = np.diff(at)
+    bits = 64 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    first = np.append(0, np.cumsum(bits))
+    bucket = (mix(keys) & (np.repeat(bits, n) - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(np.repeat(first[:-1], n) + bucket, minlength=first[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array((first // 64).astype(np.int32)), pa.array(np.packbits(odd.astype(bool), bitorder="little").view(np.int64)))
+
+
 def _profiles(size: int):
     """A row for each document, then rows with slices of the partition's shingle counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,12 +86,13 @@ def _profiles(size: int):
                 sums = [np.append(np.uint64(0), np.cumsum(mix(keys + np.uint64(seed)))) for seed in (1, 2)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[a:b], "n": np.diff(at), **{f"set{k}": (x[at[1:]] - x[at[:-1]]).view(np.int64) for k, x in enumerate(sums)},
-                    "signature": _signatures(keys, at),
+                    "signature": _signatures(keys, at), "bits": _long_signatures(keys, at),
                     "slice": pa.nulls(b - a, pa.int32()), "counts": pa.nulls(b - a, pa.binary())})
         used = [k for k in range(len(counts) >> SLICE_BITS) if counts[k << SLICE_BITS:(k + 1) << SLICE_BITS].any()]
         empty = pa.nulls(len(used), pa.int64())
         yield pa.RecordBatch.from_pydict({"doc_id": empty, "n": empty, "set0": empty, "set1": empty,
-                                          "signature": pa.nulls(len(used), pa.list_(pa.int64())), "slice": pa.array(used, pa.int32()),
+                                          "signature": pa.nulls(len(used), pa.list_(pa.int64())), "bits": pa.nulls(len(used), pa.list_(pa.int64())),
+                                          "slice": pa.array(used, pa.int32()),
                                           "counts": pa.array([counts[k << SLICE_BITS:(k + 1) << SLICE_BITS].tobytes() for k in used], pa.binary())})
     return run
 
@@ -141,15 +152,34 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.int32())
 
 
-def _may_link(percent: int) -> Column:
+@F.arrow_udf(T.LongType())
+def _bits_apart(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Differing bits of long signatures; halves of the longer one are first added up to the length of the other."""
+    out = []
+    for pair in zip(left, right):
+        a, b = sorted((x.values.to_numpy() for x in pair), key=len)
+        while len(b) > len(a):
+            b = b[:len(b) // 2] ^ b[len(b) // 2:]
+        out.append(int(np.bitwise_count((a ^ b).view(np.uint64)).sum()))
+    return pa.array(out, pa.int64())
+
+
+def _room(apart: Column, percent: int) -> Column:
     """Whether bit counts leave room for enough overlap: each differing bit takes a shingle that only one set has."""
-    apart = sum((F.bit_count(F.col("sign_a")[k].bitwiseXOR(F.col("sign_b")[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
     return F.floor((F.col("n_a") + F.col("n_b") - apart) / 2) >= _needed(F.col("n_a"), F.col("n_b"), percent)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """Those of `pairs` (a, n_a, b, n_b) whose sets are similar, as (a, b)."""
+def _may_link(percent: int) -> Column:
+    """Whether the short signatures of a pair leave room for enough overlap."""
+    apart = sum((F.bit_count(F.col("sign_a")[k].bitwiseXOR(F.col("sign_b")[k])) for k in range(SIGNATURE_BITS // 64)), F.lit(0))
+    return _room(apart, percent)
+
+
+def _links(pairs: DataFrame, bits: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Those of `pairs` (a, n_a, b, n_b) whose sets are similar, as (a, b); `bits` holds the long signatures."""
     pairs = written(pairs.select("a", "n_a", "b", "n_b").distinct(), "pairs")
+    pairs = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
+    pairs = written(pairs.filter(_room(_bits_apart("bits_a", "bits_b"), percent)).select("a", "n_a", "b", "n_b"), "likely-pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = written(texts.join(ids, "doc_id").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>"), "shingle-sets")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -167,7 +197,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
     outside all links and have no component_id.
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = written(slim.mapInArrow(_profiles(shingle), "doc_id long, n long, set0 long, set1 long, signature array<long>, slice int, counts binary"), "shingle-profiles")
+    found = written(slim.mapInArrow(_profiles(shingle), "doc_id long, n long, set0 long, set1 long, signature array<long>, bits array<long>, slice int, counts binary"), "shingle-profiles")
     profiles = found.filter("slice is null").select("doc_id", "n", "set0", "set1")
     classes = written(profiles.filter("n > 0 and doc_id is not null").groupBy("set0", "set1", "n").agg(F.min("doc_id").alias("class_id")), "classes")
 
@@ -183,10 +213,12 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
     tiles = written(rare.drop("typical").join(shared, "key"), "tiles")
     signs = written(found.select("doc_id", "signature").join(tiles.select("doc_id").distinct(), "doc_id"), "signatures")
 
+    bits = found.filter("doc_id is not null and slice is null").select("doc_id", "bits")
+
     similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     star = tiles.filter("doc_id != b").select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b").filter(similar_size).distinct()
     star = star.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b").filter(_may_link(percent))
-    groups = connected_components(_links(star, slim, percent, shingle))
+    groups = connected_components(_links(star, bits, slim, percent, shingle))
 
     # Pairs of one tile in different groups, the smaller set first.
     width = -math.log(percent / 100) * 1.01 if percent < 100 else 1.0
@@ -202,7 +234,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, shingle: int = 4) -> D
     pairs = (small.join(large, ["key", "band"]).filter("component_a != component_b and (n_a < n_b or n_a = n_b and doc_id_a < doc_id_b)")
              .filter((F.col("place_a") <= F.col("n_a") - needed) & (F.col("place_b") <= F.col("n_b") - needed) & _may_link(percent))
              .select(F.col("doc_id_a").alias("a"), "n_a", F.col("doc_id_b").alias("b"), "n_b"))
-    groups = connected_components(groups.toDF("a", "b").union(_links(pairs, slim, percent, shingle)))
+    groups = connected_components(groups.toDF("a", "b").union(_links(pairs, bits, slim, percent, shingle)))
 
     # Rows of one document, or of one class, that differ are tied through their ids.
     classes = classes.join(groups.toDF("class_id", "component"), "class_id", "left").select("set0", "set1", "n", F.coalesce("component", "class_id").alias("component_id"))

@@ -39,3 +39,10 @@ def test_rows_without_ids_and_no_documents(documents, no_documents):
     alone = [r for r in similar_documents(documents).collect() if r.doc_id is None]
     assert len(alone) == 1 and alone[0].n_shingles > 0 and alone[0].component_id is None
     assert similar_documents(no_documents).count() == 0
+
+
+def test_long_texts_whose_signatures_differ_in_length(spark):
+    words = [f"w{k}" for k in range(560)]
+    texts = [words[:n] + [f"x{k}" for k in range(extra)] for n, extra in ((480, 0), (560, 0), (500, 30), (400, 60), (520, 90))]
+    rows = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(rows).collect())) == brute_force(rows.collect())
