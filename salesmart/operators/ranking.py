@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def strictly_better(df: DataFrame, value: str, larger_is_better: bool,
                     out: str, ranges: int = 64) -> DataFrame:
-    """Add column ``out``: the number of rows whose ``value`` is strictly better."""
+    """Per distinct ``value`` of ``df``, column ``out``: the number of rows whose value is strictly better."""
     order = F.col("__v")
     counts = df.groupBy(F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
     # Rank "better first": for larger-is-better, negate through the sort direction.
@@ -32,7 +32,6 @@ def strictly_better(df: DataFrame, value: str, larger_is_better: bool,
     offsets = totals.select("__b", F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__off"))
     inner_order = order.desc() if larger_is_better else order.asc()
     inside = Window.partitionBy("__b").orderBy(inner_order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (ranged.join(F.broadcast(offsets), "__b")
-              .select(F.col("__v"), (F.col("__off") + F.coalesce(F.sum("__n").over(inside), F.lit(0)))
-                      .cast("long").alias(out)))
-    return df.join(ranked, df[value].eqNullSafe(ranked["__v"])).drop("__v")
+    return (ranged.join(F.broadcast(offsets), "__b")
+            .select(F.col("__v").alias(value), (F.col("__off") + F.coalesce(F.sum("__n").over(inside), F.lit(0)))
+                    .cast("long").alias(out)))

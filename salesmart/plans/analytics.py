@@ -128,11 +128,10 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-31"
         F.col("facts").alias("frequency"),
         F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("monetary")).checkpoint()
     n = base.count()
-    # About 200,000 distinct values per ranked range at most.
-    ranges = max(64, n // 200_000)
-    ranked = strictly_better(base, "recency_days", False, "__pr", ranges)
-    ranked = strictly_better(ranked, "frequency", True, "__pf", ranges)
-    ranked = strictly_better(ranked, "monetary", True, "__pm", ranges)
+    ranges = 64 + n // 200_000  # a ranked range holds about 200,000 distinct values at most
+    ranked = (base.join(strictly_better(base, "recency_days", False, "__pr", ranges), "recency_days")
+              .join(strictly_better(base, "frequency", True, "__pf", ranges), "frequency")
+              .join(strictly_better(base, "monetary", True, "__pm", ranges), "monetary"))
 
     def score(col: str):
         return (F.lit(5) - F.floor(F.lit(5) * F.col(col) / F.lit(max(n, 1)))).cast("int")
