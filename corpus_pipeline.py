@@ -13,12 +13,7 @@ from salesmart.llm.packing import pack, token_pieces
 from salesmart.llm.quality_classifier import classify
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.similar import similar_documents
-from salesmart.llm.tables import table, written
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Each document whole, beside a number that tells rows apart even if their ids are null or repeated."""
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+from salesmart.llm.tables import numbered, table, written
 
 
 def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
@@ -39,7 +34,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar ones."""
-    rows = _numbered(docs)
+    rows = numbered(docs)
     groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).filter("doc_id = component_id")
     return rows.join(groups.select(F.col("doc_id").alias("row")), "row").select(*_columns(docs))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.session import fresh_dir
 
@@ -28,3 +29,12 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row whole in `doc`, beside a number `row` that tells rows apart even if their ids are null or repeated.
+
+    The numbers are stored with the rows: made anew by each job, they would
+    change with the way that job's scan is split.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")

@@ -1,7 +1,9 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import cycle
 
+from salesmart.llm import repeats, tables
 from salesmart.llm.repeats import remove_repeats, unrepeated_documents
 from tests.llm.conftest import rows_of
 
@@ -27,6 +29,25 @@ def test_removed_words_equal_a_count_of_all_windows(spark, documents, tmp_path):
     assert sum(r.n_removed for r in got) > 1000
 
 
+def test_scans_that_are_split_anew_for_each_job(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    want = sorted(map(str, unrepeated_documents(spark, str(tmp_path)).collect()))
+    splits = cycle(["1", "64"])
+
+    def written(frame, label):
+        out = tables_written(frame, label)
+        spark.conf.set("spark.sql.files.minPartitionNum", next(splits))
+        return out
+
+    tables_written = tables.written
+    monkeypatch.setattr(tables, "written", written)
+    monkeypatch.setattr(repeats, "written", written)
+    try:
+        assert sorted(map(str, unrepeated_documents(spark, str(tmp_path)).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_short_windows_and_shared_edges(spark, documents):
     texts = ["a b c d e f g", "x a b c d y", "c d e f", "a a a a a a", None, "f g"]
     rows = spark.createDataFrame(rows_of(texts), documents.schema).coalesce(1)
