@@ -33,9 +33,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones."""
+    """One document of each group of similar ones: four fifths of their five-word sequences are shared."""
     rows = numbered(docs)
-    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).filter("doc_id = component_id")
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), percent=80, shingle=5).filter("doc_id = component_id")
     return rows.join(groups.select(F.col("doc_id").alias("row")), "row").select(*_columns(docs))
 
 

@@ -1,5 +1,5 @@
 import corpus_pipeline
-from tests.llm.conftest import corpus
+from tests.llm.conftest import corpus, rows_of
 
 
 def test_stages_keep_columns_and_handle_odd_rows(spark, documents, tmp_path):
@@ -13,6 +13,14 @@ def test_stages_keep_columns_and_handle_odd_rows(spark, documents, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
 
 
+def test_copies_that_share_four_fifths_of_their_sequences_leave(spark, documents, tmp_path):
+    words = [f"w{k}" for k in range(100)]
+    # 86 of 106 five-word sequences are shared, 0.81; of the four-word ones 89 of 105, under 0.85.
+    changed = [*words[:20], "other", *words[21:50], "other", *words[51:]]
+    docs = spark.createDataFrame(rows_of([" ".join(words), " ".join(changed), "something else entirely stands here"]), documents.schema)
+    assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_no_documents(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
