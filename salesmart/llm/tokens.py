@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -32,6 +34,9 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Encoder:
     """Ids of texts under a byte-level BPE vocabulary in a `.tiktoken` rank file.
 
+    Tokens that the `.json` file beside it adds, such as an end-of-text mark,
+    have ids of their own wherever a text spells them out.
+
     A token never joins a character with white space after it, so a text's ids
     are those of its blank-led words, one after another.  Each different word is
     encoded once and then known by a 64-bit hash.
@@ -40,9 +45,15 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
+        added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+        # Texts are encoded word by word, so an added token must lie within a word and not depend on what is around it.
+        if any(x["lstrip"] or x["rstrip"] or x["single_word"] or x["content"].split() != [x["content"]] for x in added):
+            raise ValueError(f"added tokens that depend on white space: {added}")
+        special = {x["content"]: x["id"] for x in added}
+        self._bpe = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        sizes = ranks | {token.encode(): rank for token, rank in special.items()}
+        self._token_bytes = np.zeros(max(sizes.values()) + 1, np.int64)
+        for token, rank in sizes.items():
             self._token_bytes[rank] = len(token)
         self._forget()
 
@@ -50,7 +61,7 @@ class Encoder:
         self._keys, self._at, self._sizes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _whole(self, text: bytes) -> np.ndarray:
-        return self._bpe.encode_to_numpy(text.decode(), disallowed_special=()) if text else np.zeros(0, np.uint32)
+        return self._bpe.encode_to_numpy(text.decode(), allowed_special="all") if text else np.zeros(0, np.uint32)
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
         """Encode new words together and part the ids by the tokens' sizes in bytes."""

@@ -11,9 +11,7 @@ from salesmart.llm.packing import best_fit, pack, packed_documents, sequences, t
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_every_token_has_one_place(spark, documents, tokenizer, tmp_path):
@@ -37,6 +35,15 @@ def test_every_token_has_one_place(spark, documents, tokenizer, tmp_path):
     assert len(filled) <= sum(r.length for r in got) / 2048 + 2
 
 
+def test_texts_that_spell_out_an_added_token(spark, tokenizer):
+    mark = "<|endoftext|>"
+    texts = [mark, f"one{mark}two", f"one {mark} two  {mark}\n\n three {mark}", f" {mark}{mark} {mark[:-1]} a{mark}.", f"a b{mark}c d  {mark}c d b{mark}c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.token_ids, "<u4").tolist() for r in got] == [tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]
+    assert 50256 in np.frombuffer(got[1].token_ids, "<u4")
+
+
 def test_best_fit_equals_a_gap_by_gap_search():
     draw = np.random.default_rng(3)
     for _ in range(40):
