@@ -46,9 +46,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 2,048."""
+    """The token ids of all documents and their places in sequences of 2,048; packing.sequences() joins them up."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, tokenizer).drop("token_ids"))
+    return pack(token_pieces(docs, tokenizer))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from salesmart.llm.packing import sequences
 from tests.llm.conftest import corpus, rows_of
 
 
@@ -10,7 +13,9 @@ def test_stages_keep_columns_and_handle_odd_rows(spark, documents, tmp_path):
         out = stage(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
         assert out.columns == documents.columns, name
         assert 0 < out.count() <= len(corpus()), name
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    filled = {r.sequence_id: r.n for r in packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()}
+    assert filled and {r.sequence_id: len(r.token_ids) // 4 for r in sequences(packed).collect()} == filled
 
 
 def test_copies_that_share_four_fifths_of_their_sequences_leave(spark, documents, tmp_path):
