@@ -1,7 +1,9 @@
+import random
 import re
 from collections import Counter, defaultdict
 
 from salesmart.llm.line_rules import quality_rules
+from tests.llm.conftest import WORDS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -29,11 +31,24 @@ def test_counts_and_verdicts_equal_a_plain_reading(documents):
     for r in rows:
         found, lines = counts(r.text or ""), normal_lines(r.text or "")
         lost = sum(len(x) for x in lines if len(holders[r.source, x]) > 5 and len(holders[r.source, x]) > 0.01 * len(texts[r.source]))
-        want.append((str(r.doc_id), *found, not found[-1] and found[0] - lost >= 0.7 * found[0]))
+        common = {x for x in lines if len(holders[r.source, x]) > 5 and len(holders[r.source, x]) > 0.01 * len(texts[r.source])}
+        left = "".join(x for x in re.findall(r"[^\n]*\n|[^\n]+", r.text or "") if not common.intersection(normal_lines(x)))
+        assert len(WORD.findall(left)) == found[0] - lost
+        want.append((str(r.doc_id), *found, not found[-1] and found[0] - lost >= 0.7 * found[0], found[0] - lost, left))
     got = quality_rules(documents, max_documents=5, min_left=0.7).collect()
-    assert sorted((str(r.doc_id), r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) for r in got) == sorted(want)
+    assert sorted((str(r.doc_id), r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept, r.n_left, r.text) for r in got) == sorted(want)
     assert any(not r.base_failed and not r.kept for r in got)
 
 
+def test_documents_that_are_mostly_common_lines_are_rejected(spark, documents):
+    draw = random.Random(8)
+    menu = "\n".join(" ".join(draw.sample(WORDS, 12)) for _ in range(4))
+    own = [" ".join(draw.sample(WORDS, 30 if k % 2 else 60)) for k in range(60)]
+    rows = [(k, f"{menu}\n{x}", "en", "host", 0, None, None, None, None) for k, x in enumerate(own)]
+    got = quality_rules(spark.createDataFrame(rows, documents.schema)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == own
+    assert [r.kept for r in got] == [k % 2 == 0 for k in range(60)]
+
+
 def test_no_documents(no_documents):
     assert quality_rules(no_documents).count() == 0
