@@ -22,6 +22,9 @@ from salesmart.llm.words import mix, row_groups, text_bytes
 #: Byte trigrams are hashed into 2 ** TRIGRAM_BITS counts for each language.
 TRIGRAM_BITS = 16
 
+#: The language of texts that fit no model.
+UNKNOWN = "und"
+
 #: ASCII letters in lower case and all bytes beyond ASCII; everything else is a gap.
 _LETTER = np.zeros(256, np.uint64)
 _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
@@ -37,38 +40,60 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.searchsorted(offsets, middle, "right") - 1, (mix(key) >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
 
 
-def train(docs: DataFrame, text: str, declared: str, rows: int = 8_000) -> tuple[list[str], np.ndarray]:
-    """Languages and their trigram log-probabilities, from about `rows` documents with a declared language.
+def train(docs: DataFrame, text: str, declared: str, rows: int = 2_000) -> tuple[list[str], np.ndarray]:
+    """Languages and their trigram log-probabilities, from about `rows` documents of each declared language.
 
     The rows are those whose hashed text falls into a share of the hash range
-    that the corpus size sets.  Languages declared by under one in 200 of them
-    are not modelled.
+    that the language's number of documents sets.  The 200 most frequent
+    languages are modelled, however few documents declare them.
     """
     known = docs.select(F.col(text).alias("text"), F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("label")).dropna().filter("label != ''")
-    share = min(1.0, rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(200).collect()
+    if not sizes:
+        return [UNKNOWN], np.full((1 << TRIGRAM_BITS, 1), -np.log(1 << TRIGRAM_BITS), np.float32)
+    limits = docs.sparkSession.createDataFrame([(r["label"], int(min(1.0, rows / r["count"]) * (1 << 40))) for r in sizes], "label string, below long")
+    chosen = known.join(F.broadcast(limits), "label").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) <= F.col("below")).select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        seen: dict[str, int] = {}
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             data, offsets = text_bytes(batch.column("text"))
             row, key = _trigrams(data, offsets)
             for label in set(labels):
                 counts[label] = counts.get(label, 0) + np.bincount(key[(labels == label)[row]], minlength=1 << TRIGRAM_BITS)
-                seen[label] = seen.get(label, 0) + int((labels == label).sum())
-        most = sorted(seen, key=lambda x: (-seen[x], x))[:200]
-        most = sorted(x for x in most if seen[x] * 200 >= sum(seen.values()))
-        yield pa.RecordBatch.from_pydict({"label": pa.array(most, pa.string()), "counts": pa.array([counts[x].astype(np.float32).tobytes() for x in most], pa.binary())})
+        for label, found in counts.items():
+            yield pa.RecordBatch.from_pydict({"label": [label], "counts": [found.astype(np.float32).tobytes()]})
+
+    # All tasks read the corpus; only the sample moves, each language to one task.
+    found = sorted(chosen.repartition("label").mapInArrow(count, "label string, counts binary").collect())
+    if not found:
+        return [UNKNOWN], np.full((1 << TRIGRAM_BITS, 1), -np.log(1 << TRIGRAM_BITS), np.float32)
+    table_ = np.stack([np.frombuffer(r["counts"], np.float32) for r in found]) + 0.5
+    return [r["label"] for r in found], np.log(table_ / table_.sum(1, keepdims=True)).T.astype(np.float32).copy()
+
 
-    found = chosen.coalesce(1).mapInArrow(count, "label string, counts binary").collect()
-    table_ = np.stack([np.frombuffer(r["counts"], np.float32) for r in found]) + 0.5 if found else np.ones((1, 1 << TRIGRAM_BITS), np.float32)
-    return [r["label"] for r in found] or ["und"], np.log(table_ / table_.sum(1, keepdims=True)).T.astype(np.float32).copy()
+def _fits(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each language, the mean log-probability that its texts exceed, and the allowance for a text of one trigram.
+
+    The limit lies halfway between what the model expects of its own language
+    and blind guessing; the allowance is three standard deviations.
+    """
+    logs = model.astype(np.float64)
+    # Trigrams that the training texts lack count for nothing here, or small models would fit everything.
+    seen = np.exp(logs) - np.exp(logs.min(0)) + 1e-12
+    seen /= seen.sum(0)
+    mean = (seen * logs).sum(0)
+    spread = np.sqrt(np.maximum((seen * logs * logs).sum(0) - mean * mean, 0))
+    return (mean - np.log(len(model))) / 2 - 1e-3, 3 * spread
 
 
 def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Column]:
-    """A column function giving each text's posterior under a flat prior, and its number of letters."""
+    """A column function giving each text's posterior under a flat prior, and its number of letters.
+
+    A language whose model doesn't fit the text gets 0.
+    """
+    limit, allowance = _fits(model)
     kind = pa.struct([("evidence", pa.list_(pa.float64())), ("letters", pa.int64())])
 
     def run(texts: pa.Array) -> pa.Array:
@@ -78,11 +103,12 @@ def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Colum
             row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             at = np.searchsorted(row, np.arange(b - a + 1))
             full = at[1:] > at[:-1]
-            logs = np.zeros((b - a, model.shape[1]))
+            logs, fits = np.zeros((b - a, model.shape[1])), np.ones((b - a, model.shape[1]), bool)
             if full.any():
-                logs[full] = np.add.reduceat(model[key], at[:-1][full], axis=0, dtype=np.float64) * temper
+                sums, letters = np.add.reduceat(model[key], at[:-1][full], axis=0, dtype=np.float64), np.diff(at)[full][:, None]
+                logs[full], fits[full] = sums * temper, sums / letters >= limit - allowance / np.sqrt(letters)
             shares = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -30))
-            shares /= shares.sum(1, keepdims=True)
+            shares = np.where(fits, shares / shares.sum(1, keepdims=True), 0)
             bounds = pa.array(np.arange(b - a + 1, dtype=np.int32) * model.shape[1])
             parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(shares.ravel())), pa.array(np.diff(at))], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
@@ -96,8 +122,9 @@ def _totals(names: int) -> list[Column]:
 
 def _smoothed(counts: DataFrame, key: str, names: int, parent: list[Column], weight: float, out: str) -> DataFrame:
     """Shares of each language in a group, with `weight` pseudo-documents dealt as in its parent group."""
-    total = sum((F.col(f"t{k}") for k in range(names)), F.lit(0.0)) + weight
-    return counts.withColumn(out, F.array(*[(F.col(f"t{k}") + weight * parent[k]) / total for k in range(names)])).drop(*[f"t{k}" for k in range(names)])
+    total = F.aggregate(F.array(*[f"t{k}" for k in range(names)]), F.lit(float(weight)), lambda a, x: a + x)
+    return (counts.withColumn("total", total).withColumn(out, F.array(*[(F.col(f"t{k}") + weight * parent[k]) / F.col("total") for k in range(names)]))
+            .drop("total", *[f"t{k}" for k in range(names)]))
 
 
 def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source", suffix: str | None = None,
@@ -108,7 +135,8 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     language reaches `min_confidence`.  `key` may be any column, a struct of the
     whole document too.  A null or unknown declaration, host or
     suffix adds no evidence of its own; a null text is an empty one.  Ties
-    between languages go to the first by name.
+    between languages go to the first by name.  A text that fits the model of no
+    language is in "und", an unknown one, with confidence 0.
     """
     labels, model = train(docs, text, declared)
     n = len(labels)
@@ -125,21 +153,26 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     everything = sum(x or 0 for x in total) + 1e-9
     corpus = [((x or 0) + 1 / n) / (everything + 1) for x in total]
     said = {r["declared"]: r for r in found.filter(F.col("declared").isin(labels)).groupBy("declared").agg(*_totals(n)).collect()}
-    agrees = F.array(*[F.array(*[F.lit(((said[d][f"t{k}"] if d in said else 0) + 0.5) / ((total[k] or 0) + 0.5 * n)) for k in range(n)]) for d in labels])
+    agrees = docs.sparkSession.createDataFrame(
+        [(d, [float(((said[d][f"t{k}"] if d in said else 0) + 0.5) / ((total[k] or 0) + 0.5 * n)) for k in range(n)]) for d in labels], "declared string, declaration array<double>")
 
     suffixes = _smoothed(found.groupBy("suffix").agg(*_totals(n)), "suffix", n, [F.lit(x) for x in corpus], weight, "suffix_prior")
     hosts = found.groupBy("suffix", "host").agg(*_totals(n)).join(suffixes, "suffix")
     hosts = _smoothed(hosts, "host", n, [F.col("suffix_prior")[k] for k in range(n)], weight, "prior")
     hosts = written(hosts.select("suffix", "host", "prior"), "host-priors")
 
-    place = F.array_position(names, F.col("declared"))
-    declared_ = F.when(place > 0, F.element_at(agrees, F.when(place > 0, place.cast("int")).otherwise(1)))
     fused = F.array(*[F.col("seen.evidence")[k] * F.col("prior")[k] * F.coalesce(F.col("declaration")[k], F.lit(1.0)) for k in range(n)])
     best = F.array_max("fused")
-    return (slim.join(hosts, ["suffix", "host"], "left").withColumn("declaration", declared_).withColumn("fused", fused)
-            .select(F.col("doc").alias(key), F.element_at(names, F.array_position("fused", best).cast("int")).alias("language"),
-                    (best / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).alias("confidence"),
-                    F.when(F.col("seen.letters") > 0, F.element_at(names, F.array_position("seen.evidence", F.array_max("seen.evidence")).cast("int"))).alias("text_language"),
+
+    def first(shares: str) -> Column:
+        most = F.array_max(shares)
+        return F.when(most > 0, F.element_at(names, F.array_position(shares, most).cast("int"))).otherwise(UNKNOWN)
+
+    # The declarations are those of the modelled languages, 200 at most.
+    return (slim.join(hosts, ["suffix", "host"], "left").join(F.broadcast(agrees), "declared", "left").withColumn("fused", fused)
+            .select(F.col("doc").alias(key), first("fused").alias("language"),
+                    F.when(best > 0, best / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).otherwise(0.0).alias("confidence"),
+                    F.when(F.col("seen.letters") > 0, first("seen.evidence")).alias("text_language"),
                     F.col("seen.letters").alias("letters"))
             .withColumn("kept", (F.col("letters") > 0) & (F.col("confidence") >= min_confidence)))
 

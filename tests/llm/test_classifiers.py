@@ -44,6 +44,18 @@ def test_language_of_mixed_declarations(spark, documents):
     assert not any(r.kept for r in got if r.doc_id > 400)
 
 
+def test_rare_and_unknown_languages(spark, documents):
+    draw = random.Random(6)
+    rare, strange = "yksi kaksi kolme neljä viisi kuusi hän oli mutta kun niin".split(), "один два три это как что она был".split()
+    texts = [" ".join(draw.choices(ENGLISH, k=40)) for _ in range(14_000)] + [" ".join(draw.choices(rare, k=40)) for _ in range(10)]
+    texts += [" ".join(draw.choices(strange, k=40)) for _ in range(3)]
+    said = F.when(F.col("doc_id") <= 14_000, "en").when(F.col("doc_id") <= 14_010, "fi")
+    got = identify(spark.createDataFrame(rows_of(texts), documents.schema).withColumn("lang", said)).filter("doc_id > 13000").collect()
+    assert {(r.language, r.kept) for r in got if r.doc_id <= 14_000} == {("en", True)}
+    assert {(r.language, r.kept) for r in got if 14_000 < r.doc_id <= 14_010} == {("fi", True)}
+    assert {(r.language, r.text_language, r.kept) for r in got if r.doc_id > 14_010} == {("und", "und", False)}
+
+
 def test_language_of_odd_documents(documents, no_documents):
     assert identify(documents).count() == documents.count()
     assert identify(no_documents).count() == 0
