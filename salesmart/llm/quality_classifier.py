@@ -127,17 +127,23 @@ def _fitter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"model": [fit(np.concatenate(ids), offsets, y).astype(np.float32).tobytes()]})
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """The texts and labels that `train` fits, in one partition and always in the same order."""
+    chosen = (labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    # The chosen ids number `rows` at most, whatever the size of the corpus.
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # A shuffle, so that all tasks read the corpus and only the chosen rows move.
+    return known.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "label")
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> np.ndarray:
     """A model fitted on at most `rows` labelled documents, those with the smallest hashes of their ids.
 
     `labels` has doc_id and label (0 or 1); rows with nulls are left out.
     Without documents of both classes the model scores everything 0.5.
     """
-    chosen = (labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    # The chosen ids number `rows` at most, whatever the size of the corpus.
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    found = known.coalesce(1).mapInArrow(_fitter, "model binary").collect()
+    found = training_rows(docs, labels, rows).mapInArrow(_fitter, "model binary").collect()
     return np.frombuffer(found[0][0], np.float32) if found else np.zeros((1 << FEATURE_BITS) + 2, np.float32)
 
 

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from salesmart.llm.language import identify
-from salesmart.llm.quality_classifier import classify
+from salesmart.llm.quality_classifier import classify, train, training_rows
 from tests.llm.conftest import rows_of, sentence
 
 #: Common words of two languages, enough to tell made-up sentences apart.
@@ -26,6 +28,21 @@ def test_quality_of_held_out_documents(spark, documents):
     assert len(tested) > 100 and sum(r.predicted == (r.doc_id <= 300) for r in tested) >= 0.97 * len(tested)
 
 
+def test_training_reads_documents_in_all_tasks(spark, documents):
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1, 100)], "doc_id long, label int")
+
+    def partitions_read(batches):
+        for batch in batches:
+            yield batch.append_column("task", pa.array([TaskContext.get().partitionId()] * len(batch), pa.int32()))
+
+    read = documents.select("doc_id", "text").mapInArrow(partitions_read, "doc_id long, text string, task int")
+    marked = read.select("doc_id", F.concat_ws(" ", "text", F.lit("task"), "task").alias("text"))
+    texts = training_rows(marked, labels, 1000).collect()
+    assert len({r.text.rsplit(" ", 1)[1] for r in texts}) == 5
+    orders = [train(documents.repartition(n), labels) for n in (2, 7)]
+    assert (orders[0] == orders[1]).all()
+
+
 def test_quality_without_labels_or_documents(spark, documents, no_documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in classify(documents, none).collect()} == {0.5}
