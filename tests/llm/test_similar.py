@@ -8,9 +8,9 @@ def shingles(text, size=4):
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def brute_force(rows, percent=85):
+def brute_force(rows, percent=85, size=4):
     """Ids and set sizes with the least id that links lead to, from all pairs."""
-    sets = [shingles(r.text) for r in rows]
+    sets = [shingles(r.text, size) for r in rows]
     least = {r.doc_id: r.doc_id for r in rows}
     links = [(a.doc_id, b.doc_id) for k, a in enumerate(rows) for j, b in enumerate(rows[:k])
              if sets[k] and sets[j] and 100 * len(sets[k] & sets[j]) >= percent * len(sets[k] | sets[j])]
