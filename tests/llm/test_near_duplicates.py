@@ -2,8 +2,8 @@ import random
 
 import numpy as np
 
-from salesmart.llm.near_duplicates import BATCH, PLACES, least_agreements, near_duplicates
-from tests.llm.conftest import WORDS
+from salesmart.llm.near_duplicates import LOOKS, WORDS, least_agreements, near_duplicates
+from tests.llm import conftest
 from tests.llm.test_similar import brute_force
 
 
@@ -20,12 +20,12 @@ def test_components_equal_those_of_all_pairs(documents):
 
 def test_groups_of_near_copies_and_chains(spark):
     draw = random.Random(3)
-    base = draw.choices(WORDS, k=400)
+    base = draw.choices(conftest.WORDS, k=400)
     texts = []
     for _ in range(150):  # many are similar to the base, fewer to each other
         changed = list(base)
         for k in draw.sample(range(400), draw.choice([1, 4, 8, 12])):
-            changed[k] = draw.choice(WORDS) + "x"
+            changed[k] = draw.choice(conftest.WORDS) + "x"
         texts.append(" ".join(changed))
     chain = [f"w{k}" for k in range(103)]
     texts += [" ".join(chain[:100 - k] + [f"x{k}{j}" for j in range(k)]) for k in range(0, 24, 3)]
@@ -40,12 +40,12 @@ def test_rows_without_ids_and_no_documents(documents, no_documents):
 
 
 def test_similar_pairs_survive_the_looks_and_others_leave_early():
-    needed, draw = least_agreements(85, 1e-6), np.random.default_rng(6)
+    needed, draw = least_agreements(85, 1e-5), np.random.default_rng(6)
 
     def survive(similarity):
-        hits = draw.random((100_000, PLACES)) < similarity
-        return [np.all([hits[:, :n].sum(1) >= m for n, m in needed[:k]], axis=0).mean() for k in range(1, len(needed) + 1)]
+        equal = draw.random((10_000, 64 * WORDS)) < (1 + similarity) / 2
+        return [np.all([equal[:, :n].sum(1) >= m for n, m in needed[:k]], axis=0).mean() for k in range(1, len(needed) + 1)]
 
-    assert [n for n, _ in needed] == list(range(BATCH, PLACES + 1, BATCH))
-    assert survive(0.85)[-1] > 0.9999
-    assert survive(0.4)[3] < 0.05 and survive(0.5)[-1] < 0.001
+    assert [n for n, _ in needed] == [64 * n for n in LOOKS]
+    assert survive(0.85)[-1] > 0.999
+    assert survive(0.6)[0] < 0.05 and survive(0.75)[-1] < 0.01
