@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.tables import table, written
 from salesmart.llm.words import mix, row_groups, text_bytes
 
-#: Byte trigrams are hashed into 2 ** TRIGRAM_BITS counts for each language.
-TRIGRAM_BITS = 16
+#: Byte trigrams are hashed into 2 ** TRIGRAM_BITS counts for each language; with many languages into fewer, so that a model has 2 ** MODEL_BITS numbers at most.
+TRIGRAM_BITS, MODEL_BITS = 16, 24
 
 #: The language of texts that fit no model.
 UNKNOWN = "und"
@@ -31,24 +31,30 @@ _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
 _LETTER[128:] = np.arange(27, 155)
 
 
-def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _language(declared: str) -> Column:
+    """The language of a declaration such as "en-GB" or "pt_BR"."""
+    return F.lower(F.split(F.trim(declared), "[-_]")[0])
+
+
+def _trigrams(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hashed code of each trigram with a letter in its middle."""
     codes = np.zeros(len(data) + 2, np.uint64)
     codes[1:-1] = _LETTER[data]
     middle = np.flatnonzero(codes[1:-1])
     key = (codes[middle] << np.uint64(16)) | (codes[middle + 1] << np.uint64(8)) | codes[middle + 2]
-    return np.searchsorted(offsets, middle, "right") - 1, (mix(key) >> np.uint64(64 - TRIGRAM_BITS)).astype(np.int64)
+    return np.searchsorted(offsets, middle, "right") - 1, (mix(key) & np.uint64(buckets - 1)).astype(np.int64)
 
 
 def train(docs: DataFrame, text: str, declared: str, rows: int = 2_000) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-probabilities, from about `rows` documents of each declared language.
 
     The rows are those whose hashed text falls into a share of the hash range
-    that the language's number of documents sets.  The 200 most frequent
-    languages are modelled, however few documents declare them.
+    that the language's number of documents sets.  Every declared language is
+    modelled, however few documents declare it.
     """
-    known = docs.select(F.col(text).alias("text"), F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("label")).dropna().filter("label != ''")
-    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(200).collect()
+    known = docs.select(F.col(text).alias("text"), _language(declared).alias("label")).dropna().filter("label != ''")
+    sizes = known.groupBy("label").count().collect()
+    buckets = 1 << min(TRIGRAM_BITS, MODEL_BITS - len(sizes).bit_length())
     if not sizes:
         return [UNKNOWN], np.full((1 << TRIGRAM_BITS, 1), -np.log(1 << TRIGRAM_BITS), np.float32)
     limits = docs.sparkSession.createDataFrame([(r["label"], int(min(1.0, rows / r["count"]) * (1 << 40))) for r in sizes], "label string, below long")
@@ -59,9 +65,9 @@ def train(docs: DataFrame, text: str, declared: str, rows: int = 2_000) -> tuple
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             data, offsets = text_bytes(batch.column("text"))
-            row, key = _trigrams(data, offsets)
+            row, key = _trigrams(data, offsets, buckets)
             for label in set(labels):
-                counts[label] = counts.get(label, 0) + np.bincount(key[(labels == label)[row]], minlength=1 << TRIGRAM_BITS)
+                counts[label] = counts.get(label, 0) + np.bincount(key[(labels == label)[row]], minlength=buckets)
         for label, found in counts.items():
             yield pa.RecordBatch.from_pydict({"label": [label], "counts": [found.astype(np.float32).tobytes()]})
 
@@ -100,7 +106,7 @@ def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Colum
         data, offsets = text_bytes(texts)
         parts = []
         for a, b in row_groups(offsets, 1 << 20):
-            row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], len(model))
             at = np.searchsorted(row, np.arange(b - a + 1))
             full = at[1:] > at[:-1]
             logs, fits = np.zeros((b - a, model.shape[1])), np.ones((b - a, model.shape[1]), bool)
@@ -144,7 +150,7 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
     evidence = _text_evidence(model, temper)
     slim = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                        (F.coalesce(F.col(suffix), F.lit("")) if suffix else F.lit("")).alias("suffix"),
-                       F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("declared"), evidence(F.col(text)).alias("seen"))
+                       _language(declared).alias("declared"), evidence(F.col(text)).alias("seen"))
     # Texts are read twice, here for the sums and below for the verdicts, so that they are never shuffled or stored.
     found = written(slim.groupBy("suffix", "host", "declared").agg(*[F.sum(F.col("seen.evidence")[k]).alias(f"t{k}") for k in range(n)]), "language-evidence")
 
@@ -168,7 +174,7 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
         most = F.array_max(shares)
         return F.when(most > 0, F.element_at(names, F.array_position(shares, most).cast("int"))).otherwise(UNKNOWN)
 
-    # The declarations are those of the modelled languages, 200 at most.
+    # One row for each modelled language.
     return (slim.join(hosts, ["suffix", "host"], "left").join(F.broadcast(agrees), "declared", "left").withColumn("fused", fused)
             .select(F.col("doc").alias(key), first("fused").alias("language"),
                     F.when(best > 0, best / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).otherwise(0.0).alias("confidence"),

@@ -137,6 +137,12 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return known.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "label")
 
 
+def both_classes(docs: DataFrame, labels: DataFrame) -> bool:
+    """Whether `docs` holds documents that `labels` calls good and others that it calls bad, held-out ones aside."""
+    seen = labels.filter(~held_out(F.col("doc_id"))).join(docs.select("doc_id"), "doc_id", "left_semi")
+    return {r[0] for r in seen.select(F.col("quality") > 0).dropna().distinct().collect()} == {True, False}
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> np.ndarray:
     """A model fitted on at most `rows` labelled documents, those with the smallest hashes of their ids.
 
@@ -162,14 +168,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def quality(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Callable[[Column], Column]:
+    """A column function giving each text's quality from 0 to 1, fitted on `docs` with `labels` (doc_id, quality).
+
+    Labels of held-out documents are never read.
+    """
+    return scorer(train(docs, labels.select("doc_id", F.col("quality").alias("label")).filter(~held_out(F.col("doc_id"))), rows))
+
+
 def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, rows: int = 12_000) -> DataFrame:
     """`docs` with added columns held_out, score (0 to 1) and predicted (1 from `threshold` on).
 
     `labels` has doc_id and quality; labels of held-out documents are never
     read.  Null and empty texts are scored too; repeated rows score alike.
     """
-    seen = labels.select("doc_id", F.col("quality").alias("label")).filter(~held_out(F.col("doc_id")))
-    probability = scorer(train(docs, seen, rows))
+    probability = quality(docs, labels, rows)
     return (docs.withColumn("held_out", held_out(docs["doc_id"])).withColumn("score", probability(docs["text"]))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 

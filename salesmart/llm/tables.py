@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.session import fresh_dir
 
-#: Lets Spark delete a query's shuffle files when the query ends.
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written: shuffle files go when the query ends, and Python workers get small batches of long texts.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+
+#: Folders written since the innermost call of `settled` began.
+_scopes: list[list[str]] = []
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,15 +27,35 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     what led to them, and the shuffles of this step free their disk at once.
     """
     spark, path = frame.sparkSession, fresh_dir(frame.sparkSession, label)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
+    if _scopes:
+        _scopes[-1].append(path)
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(_CLEAN_UP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What `make` returns, written; the tables that were written on the way to it are deleted."""
+    _scopes.append([])
+    try:
+        frame = make()
+        made = list(_scopes[-1])
+        out = written(frame, label)
+    finally:
+        _scopes.pop()
+    hadoop, conf = out.sparkSession._jvm.org.apache.hadoop, out.sparkSession._jsc.hadoopConfiguration()
+    for path in made:
+        folder = hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    return out
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Each row whole in `doc`, beside a number `row` that tells rows apart even if their ids are null or repeated.
 

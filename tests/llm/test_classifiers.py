@@ -73,6 +73,19 @@ def test_rare_and_unknown_languages(spark, documents):
     assert {(r.language, r.text_language, r.kept) for r in got if r.doc_id > 14_010} == {("und", "und", False)}
 
 
+def test_every_declared_language_is_known(spark, documents):
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a + b for a in letters for b in letters[:10]][:250]
+    tongues = {x: ["".join(draw.choices(letters, k=draw.choice([4, 5, 6]))) for _ in range(20)] for x in names}
+    texts = [" ".join(draw.choices(tongues[names[k % 250]], k=40)) for k in range(1500)]
+    said = F.element_at(F.lit(names), (F.col("doc_id") % 250 + 1).cast("int"))
+    said = F.when(F.col("doc_id") % 3 == 0, F.concat(said, F.lit("_XX"))).otherwise(said)
+    got = identify(spark.createDataFrame(rows_of(texts, 0), documents.schema).withColumn("lang", said)).collect()
+    assert sum(r.kept and r.language == names[r.doc_id % 250] for r in got) >= 1490
+    assert {r.language for r in got} == set(names)
+
+
 def test_language_of_odd_documents(documents, no_documents):
     assert identify(documents).count() == documents.count()
     assert identify(no_documents).count() == 0

@@ -1,7 +1,11 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmart.llm.packing import sequences
+from salesmart.session import fresh_dir
 from tests.llm.conftest import corpus, rows_of
 
 
@@ -30,3 +34,24 @@ def test_no_documents(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_labels_of_one_class_stop_the_run(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 1) for k in range(50)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(ValueError, match="both classes"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+
+def test_rows_with_one_id_leave_one(spark, documents, tmp_path):
+    rows = rows_of(["some words that stand alone here", "others that are of no concern"])
+    docs = spark.createDataFrame(rows + rows[:1] + [(None, *rows[0][1:])] * 2, documents.schema)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 2]
+
+
+def test_stages_delete_what_they_stored_on_the_way(spark, documents, tmp_path):
+    runs = os.path.dirname(fresh_dir(spark, "none").removeprefix("file:"))
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    out = corpus_pipeline.without_repeats(spark, documents, str(tmp_path))
+    assert len(set(os.listdir(runs)) - before) == 1 and out.count() == documents.count()
