@@ -248,3 +248,30 @@ SELECT {WEEK.format('a.activity_date')} AS week_start, count(DISTINCT a.customer
   CAST(count(DISTINCT c.customer_id) AS DOUBLE) / count(DISTINCT a.customer_id) AS conversion_rate
 FROM acted a LEFT JOIN converted c USING (customer_id, activity_date)
 GROUP BY 1"""
+
+ITEMS_BOUGHT_TOGETHER = PRELUDE + """,
+bought AS (SELECT DISTINCT customer_id, item_id FROM facts),
+everyone AS (SELECT count(DISTINCT customer_id) AS n FROM bought),
+buyers AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS customers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.item_id != b.item_id
+  GROUP BY a.item_id, b.item_id
+)
+SELECT p.item_id, p.other_item_id, p.customers, p.customers / a.n AS confidence, p.customers / a.n / (b.n / e.n) AS lift
+FROM pairs p JOIN buyers a USING (item_id) JOIN buyers b ON b.item_id = p.other_item_id CROSS JOIN everyone e
+WHERE 100 * p.customers >= e.n"""
+
+CUSTOMER_HISTORY = PRELUDE + """,
+per_batch AS (
+  SELECT customer_id, load_date, max(first_name) AS first_name, max(last_name) AS last_name, max(city_id) AS city_id
+  FROM accepted GROUP BY customer_id, load_date
+),
+marked AS (
+  SELECT *, lag(load_date) OVER w IS NULL OR first_name IS DISTINCT FROM lag(first_name) OVER w
+    OR last_name IS DISTINCT FROM lag(last_name) OVER w OR city_id IS DISTINCT FROM lag(city_id) OVER w AS new
+  FROM per_batch WINDOW w AS (PARTITION BY customer_id ORDER BY load_date)
+)
+SELECT customer_id, load_date AS valid_from, lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date) AS valid_to,
+  first_name, last_name, city_id
+FROM marked WHERE new"""

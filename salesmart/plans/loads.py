@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,100 +91,105 @@ def _fact_candidates(lines: DataFrame, calendar: DataFrame, carry_status: bool,
             .withColumn("month", month_start(F.date_from_unix_date((F.col("date_id") - 1).cast("int")))))
 
 
+@dataclass
+class Steps:
+    """The steps of one load and their audit rows.
+
+    ``before`` is called with each step's name before the step runs; what it
+    raises fails that step, so a caller can hold a load back.
+    """
+
+    wh: Warehouse
+    proc_name: str
+    dates: list[dt.date]
+    before: Callable[[str], None] | None = None
+    rows: list[tuple] = field(default_factory=list)
+
+    def run(self, table: str, step: Callable[[], tuple[object, dict]]):
+        """Run ``step``, which returns its outcome and the rows it wrote per batch; note both or its failure."""
+        t0 = time.monotonic()
+        try:
+            if self.before:
+                self.before(table)
+            outcome, written = step()
+        except Exception as error:
+            self.note(table, dict.fromkeys(self.dates), "Error", f"{type(error).__name__}: {error}", t0)
+            raise
+        self.note(table, {d: written.get(d, 0) for d in self.dates}, "Success", None, t0)
+        return outcome
+
+    def note(self, table: str, rows: dict, status: str, msg: str | None, t0: float | None = None) -> None:
+        ms = int((time.monotonic() - t0) * 1000) if t0 else 0
+        source = "f_sales" if table == "f_customer_retention" else "user_orders_log"
+        self.rows.extend((table, source, d, n, status, msg, ms) for d, n in rows.items())
+
+    def write(self) -> None:
+        if self.rows:
+            append_load_history(self.wh, self.wh.spark.createDataFrame(
+                self.rows, "target_table string, source_table string, target_date date, rows bigint, status string, "
+                "msg string, duration_ms bigint"), self.proc_name)
+
+
 def apply_batches(wh: Warehouse, orders: DataFrame, proc_name: str = "upload_inc",
                   carry_status: bool = False, null_safe: bool = True,
-                  period: str = "monday", raise_on_reject: bool = True) -> LoadResult:
+                  period: str = "monday", raise_on_reject: bool = True,
+                  before_step: Callable[[str], None] | None = None) -> LoadResult:
     """Apply every batch in ``orders`` to the mart, as if one by one in load_date order.
 
+    The dimensions are loaded first, then the facts, then the report.  A step
+    that fails is audited and ends the load: later steps don't run.  Applying
+    the same batches again completes it, since every step leaves alone what an
+    earlier attempt has stored.
+
     Rejected batches change no mart table and get 'Error' audit rows for
     every step; the others still apply.  Raises :class:`RejectedBatches`
     at the end when any batch was rejected (unless ``raise_on_reject`` is
     false), after the accepted ones are written and audited.
     """
-    spark = wh.spark
-    calendar = wh.calendar()
     result = LoadResult()
-
     # One row per load date: bounded by the calendar, safe to bring to the driver.
     verdicts = batch_validation(orders).select("load_date", "lines", "accepted").collect()
     result.accepted = sorted(r.load_date for r in verdicts if r.accepted)
     result.rejected = sorted(r.load_date for r in verdicts if not r.accepted)
-    # Audit rows (table, batch, rows, status, message, duration): a few per batch.
-    steps: list[tuple] = []
-
-    if result.accepted:
-        # One row per accepted batch: a small local table, broadcast.
-        accepted = spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
-        lines = orders.join(F.broadcast(accepted), "load_date", "left_semi")
-        # Rows each batch upserts per dimension: its distinct natural keys.
-        # One row per batch, bounded by the calendar, so it is collected.
-        keys_per_batch = {r.load_date: r for r in lines.groupBy("load_date").agg(
-            *[F.countDistinct(schemas.DIMENSIONS[t][0]).alias(t) for t in STEPS[:3]]).collect()}
-
-        # The three dimensions, the fact insert and the touched periods do
-        # not depend on each other: their Spark jobs are submitted from
-        # concurrent threads so the cluster can run them side by side.
-        with ThreadPoolExecutor(max_workers=5) as pool:
-            dims = {t: pool.submit(_timed, merge_dimension, wh, t, lines) for t in STEPS[:3]}
-            facts = pool.submit(_timed, insert_facts, wh, lines, calendar, carry_status, null_safe)
-            touched_job = pool.submit(_touched_periods, wh, lines, period)
-            thrown = {table: future.exception() for table, future in {**dims, "f_sales": facts, "f_customer_retention": touched_job}.items()}
-            for table, future in dims.items():
-                if not thrown[table]:
-                    steps.extend((table, d, keys_per_batch[d][table], "Success", None, future.result()[1]) for d in result.accepted)
-            if any(thrown.values()):
-                if not thrown["f_sales"]:
-                    (_, per_batch), ms = facts.result()
-                    steps.extend(("f_sales", d, per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
-                first = next(filter(None, thrown.values()))
-                thrown["f_customer_retention"] = thrown["f_customer_retention"] or first  # the report needs all the others
-                _audit_failures(wh, proc_name, steps, thrown, result.accepted)
-                raise first
-            (new, facts_per_batch), ms = facts.result()
-            result.inserted_facts = new
-            steps.extend(("f_sales", d, facts_per_batch.get(d, 0), "Success", None, ms) for d in result.accepted)
-            touched, periods_per_batch = touched_job.result()
-
-        # ---- report: recompute the periods the batches touch
-        t0 = time.monotonic()
-        result.touched_periods = touched
-        try:
-            refresh_report(wh, touched, period, carry_status)
-        except Exception as error:
-            _audit_failures(wh, proc_name, steps, {"f_customer_retention": error}, result.accepted)
-            raise
-        ms = int((time.monotonic() - t0) * 1000)
-        steps.extend(("f_customer_retention", d, periods_per_batch.get(d, 0), "Success", None, ms)
-                     for d in result.accepted)
-
-    for d in result.rejected:
-        steps.extend((table, d, 0, "Error", "batch rejected by validation", 0) for table in STEPS)
-
-    if steps:
-        _audit(wh, proc_name, steps)
+    steps = Steps(wh, proc_name, result.accepted, before_step)
+    for table in STEPS:
+        steps.note(table, dict.fromkeys(result.rejected, 0), "Error", "batch rejected by validation")
+    try:
+        if result.accepted:
+            _apply_accepted(wh, orders, result, steps, carry_status, null_safe, period)
+    finally:
+        steps.write()
     if result.rejected and raise_on_reject:
         raise RejectedBatches(result)
     return result
 
 
-def _audit(wh: Warehouse, proc_name: str, steps: list[tuple]) -> None:
-    rows = wh.spark.createDataFrame(
-        [(t, "user_orders_log", d, int(n), st, msg, int(ms)) for t, d, n, st, msg, ms in steps],
-        "target_table string, source_table string, target_date date, rows bigint, status string, "
-        "msg string, duration_ms bigint")
-    append_load_history(wh, rows, proc_name)
-
-
-def _audit_failures(wh: Warehouse, proc_name: str, steps: list[tuple], thrown: dict[str, BaseException | None], dates) -> None:
-    """Record the steps that were done, and an 'Error' row per batch for each one that failed."""
-    _audit(wh, proc_name, steps + [(table, d, 0, "Error", f"{type(error).__name__}: {error}", 0)
-                                   for table, error in thrown.items() if error for d in dates])
-
-
-def _timed(fn, *args):
-    t0 = time.monotonic()
-    out = fn(*args)
-    return out, int((time.monotonic() - t0) * 1000)
+def _apply_accepted(wh: Warehouse, orders: DataFrame, result: LoadResult, steps: Steps, carry_status: bool,
+                    null_safe: bool, period: str) -> None:
+    # One row per accepted batch: a small local table, broadcast.
+    accepted = wh.spark.createDataFrame([(d,) for d in result.accepted], "load_date date")
+    lines = orders.join(F.broadcast(accepted), "load_date", "left_semi")
+    # Rows each batch upserts per dimension: its distinct natural keys, one row per batch.
+    keys = {r.load_date: r for r in lines.groupBy("load_date").agg(
+        *[F.countDistinct(schemas.DIMENSIONS[t][0]).alias(t) for t in STEPS[:3]]).collect()}
+
+    def dimension(table: str) -> tuple[object, dict]:
+        return merge_dimension(wh, table, lines), {d: keys[d][table] for d in result.accepted}
+
+    def report() -> tuple[object, dict]:
+        touched, per_batch = periods.result()
+        refresh_report(wh, touched, period, carry_status)
+        return touched, per_batch
+
+    # The dimensions don't depend on each other, and finding the touched periods only reads:
+    # their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        periods = pool.submit(_touched_periods, wh, lines, period)
+        dimensions = [pool.submit(steps.run, table, partial(dimension, table)) for table in STEPS[:3]]
+    for done in dimensions:
+        done.result()
+    result.inserted_facts = steps.run("f_sales", lambda: insert_facts(wh, lines, wh.calendar(), carry_status, null_safe))
+    result.touched_periods = steps.run("f_customer_retention", report)
 
 
 def insert_facts(wh: Warehouse, lines: DataFrame, calendar: DataFrame, carry_status: bool = False,

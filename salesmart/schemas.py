@@ -140,6 +140,7 @@ WEEKLY_CITY_REVENUE = struct([
     ("week_start", T.DateType()), ("city_id", T.LongType()), ("facts", T.LongType()),
     ("units", T.LongType()), ("revenue", T.DecimalType(20, 2)),
 ])
+OPEN_DAYS = struct([("load_date", T.DateType())])
 SEQUENCES = struct([("table_name", T.StringType()), ("last_id", T.LongType())])
 
 #: Dimension definitions: natural key and attribute columns.

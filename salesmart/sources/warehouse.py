@@ -36,6 +36,7 @@ MART_TABLES = {
     "f_customer_retention": schemas.F_RETENTION,
     "load_history": schemas.LOAD_HISTORY,
     "sequences": schemas.SEQUENCES,
+    "open_days": schemas.OPEN_DAYS,
     "weekly_city_revenue": schemas.WEEKLY_CITY_REVENUE,
 }
 #: Tables that only ever grow; they are never rewritten by a load.
@@ -64,9 +65,8 @@ class Warehouse:
         return f"{self.root}/{self.namespace(table)}/{table}"
 
     def schema(self, table: str):
-        if table == "d_calendar":
-            return None
-        return MART_TABLES.get(table) or STAGING_TABLES[table]
+        """Declared schema of ``table``; None for the calendar and staged tables that keep their own."""
+        return MART_TABLES.get(table) or STAGING_TABLES.get(table)
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -120,6 +120,8 @@ class Warehouse:
         schema = self.schema(table)
         version = self.version(table)
         if version is None:
+            if schema is None:
+                raise KeyError(f"the warehouse has no table {table!r}")
             return self.spark.createDataFrame([], schema)
         if table in BATCHED:
             return self._read_runs(table, version, None)

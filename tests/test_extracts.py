@@ -11,6 +11,8 @@ from salesmart.plans.staging import StagingFailed, stage_extracts
 from salesmart.sources.extracts import read_extract, read_inferred
 from salesmart.sources.warehouse import Warehouse
 
+from .fixtures import BATCH_1, DAY_1, batch
+
 ORDER_HEADER = "id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount"
 
 
@@ -125,3 +127,28 @@ def test_a_failing_step_is_audited(spark, tmp_path, monkeypatch):
         load_increment(wh, [("user_order_log_inc", orders)], "2022-06-01")
     history = {r.target_table: r.status for r in wh.read("load_history").collect()}
     assert history == {"d_city": "Success", "d_customer": "Success", "d_item": "Success", "f_sales": "Success", "f_customer_retention": "Error"}
+
+
+def test_a_failed_load_is_audited_and_completed_by_the_next(spark, tmp_path):
+    """Facts fail at first, then the report; ids and facts stay as one undisturbed load makes them."""
+    orders = batch(spark, BATCH_1, DAY_1)
+    broken, calm = (Warehouse(spark, str(tmp_path / name)).init() for name in ("broken", "calm"))
+    for step in ("f_sales", "f_customer_retention", None):
+        def hold(table, step=step):
+            if table == step:
+                raise OSError("the store is away")
+        if step:
+            with pytest.raises(OSError):
+                loads.apply_batches(broken, orders, before_step=hold)
+        else:
+            loads.apply_batches(broken, orders, before_step=hold)
+    loads.apply_batches(calm, orders)
+    history = [(r.target_table, r.source_table, r.rows, r.status) for r in broken.read("load_history").orderBy("id").collect()]
+    dims = [("d_city", "user_orders_log", 2, "Success"), ("d_customer", "user_orders_log", 3, "Success"), ("d_item", "user_orders_log", 2, "Success")]
+    facts, report = (lambda n, status: ("f_sales", "user_orders_log", n, status)), (lambda n, status: ("f_customer_retention", "f_sales", n, status))
+    assert history[:4] == [*dims, facts(None, "Error")]
+    assert sorted(history[4:9]) == sorted([*dims, facts(6, "Success"), report(None, "Error")])
+    assert sorted(history[9:]) == sorted([*dims, facts(0, "Success"), report(1, "Success")])
+    assert "the store is away" in broken.read("load_history").where("status = 'Error'").first().msg
+    for table in ("d_city", "d_customer", "d_item", "f_sales", "f_customer_retention"):
+        assert sorted(map(str, broken.read(table).collect())) == sorted(map(str, calm.read(table).collect()))
