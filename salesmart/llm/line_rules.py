@@ -137,4 +137,4 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 20
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules over all documents of a folder of tables."""
-    return quality_rules(table(spark, folder, "documents")).drop("text")
+    return quality_rules(table(spark, folder, "documents")).select("doc_id", *_COUNTS, "base_failed", "kept", "n_left")
