@@ -181,8 +181,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 3, miss:
     parted = members.groupBy("band", "key").agg((F.min("component") != F.max("component")).alias("parted")).filter("parted").select("band", "key")
     members = written(members.join(parted, ["band", "key"]), "parted-groups")
     left, right = (members.select("band", "key", F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("component").alias(f"component_{side}"))
-                   .join(_marks(details, side), side) for side in "ab")
-    pairs = left.join(right, ["band", "key"]).filter((F.col("component_a") != F.col("component_b")) & (F.col("a") < F.col("b")) & close("n_a", "n_b") & plausible)
+                   .join(_marks(details, side), side).join(found.select(F.col("doc_id").alias(side), F.col("bands").alias(f"bands_{side}")), side) for side in "ab")
+    # A pair counts in the first band that it shares.  A lambda keeps Spark from compiling the whole join as one method, too long to run fast.
+    new = F.forall(F.slice("bands_a", F.lit(1), F.col("band")), lambda key: ~F.array_contains("bands_b", key))
+    pairs = left.join(right, ["band", "key"]).filter((F.col("component_a") != F.col("component_b")) & (F.col("a") < F.col("b")) & close("n_a", "n_b") & plausible & new)
     pairs = written(pairs.select("a", "b").distinct(), "plausible-pairs")
     joined = connected_components(joined.toDF("a", "b").union(_confirmed(pairs, details, percent)))
 
