@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.tables import table, written
 from salesmart.llm.tokens import encoder
-from salesmart.llm.words import row_groups, text_bytes
+from salesmart.llm.words import release_memory, row_groups, text_bytes
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0) -> DataFrame:
@@ -37,22 +37,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
     kind = dict(docs.dtypes)["doc_id"]
     closing = np.array([end_id], "<u4").tobytes()
 
+    names = ["doc_id", "piece", "start", "length", "token_ids"]
+
+    def pieces(batch: pa.RecordBatch, encode: Callable) -> Iterator[pa.RecordBatch]:
+        data, offsets = text_bytes(batch.column("text"))
+        for first, last in row_groups(offsets, 4 << 20):
+            ids, at = encode(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            ids, rows = ids.astype("<u4", copy=False).tobytes(), []
+            for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()), first):
+                text, n = ids[4 * a:4 * b] + closing, b - a + 1
+                bounds = [0, *range(n % size or size, n + 1, size)]
+                rows += [(row, k, a, b - a, text[4 * a:4 * b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+            columns = list(zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(columns[0])), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64()),
+                 pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.binary())], names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        names = ["doc_id", "piece", "start", "length", "token_ids"]
+        coder = encoder(tokenizer)
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            for first, last in row_groups(offsets, 4 << 20):
-                ids, at = encode(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-                ids, rows = ids.astype("<u4", copy=False).tobytes(), []
-                for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()), first):
-                    text, n = ids[4 * a:4 * b] + closing, b - a + 1
-                    bounds = [0, *range(n % size or size, n + 1, size)]
-                    rows += [(row, k, a, b - a, text[4 * a:4 * b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(columns[0])), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64()),
-                     pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.binary())], names)
+            yield from pieces(batch, coder.encode)
+        coder.forget()  # the worker may wait for its next task for long
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length int, token_ids binary")
 

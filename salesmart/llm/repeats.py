@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import numbered, table, written
+from salesmart.llm.tables import numbered, settled, table, written
 from salesmart.llm.words import SpanHash, Words, mix, row_groups, text_bytes
 
 ANCHOR_WORDS = 8
@@ -119,23 +119,25 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
                 alone = np.repeat(spans.field("alone").to_numpy(zero_copy_only=False), count)
                 yield pa.RecordBatch.from_pydict({"key": keys[0], "key2": keys[1], "row": ids[row + a], "first": (at - words.first[row]).astype(np.int32), "alone": alone})
 
-    found = texts.mapInArrow(runs, "row long, first int, windows int, anchor long, content long")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("same")).filter("n > 1")
-    # Written first, so that the join below can split the rows of a frequent anchor.
-    anchors = written(anchors.select("anchor", "same"), "anchors")
-    found = written(found.join(anchors, "anchor"), "repeated-anchors")
-
-    # Runs with equal contents are repeats as they stand; where an anchor has several contents, one run stands for each.
-    contents = (found.groupBy("anchor", "content", "same")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at")))
-    chosen = contents.filter("not same").groupBy("at.row").agg(F.collect_list(F.struct("at.first", "at.windows", (F.col("copies") == 1).alias("alone"))).alias("runs"))
-    single = written(texts.join(chosen, "row").mapInArrow(windows, "key long, key2 long, row long, first int, alone boolean"), "windows")
-    twice = single.groupBy("key", "key2").agg(F.count("*").alias("n")).filter("n > 1")
-
-    spans = (found.join(contents.filter("copies > 1"), ["anchor", "content"], "left_semi").select("row", "first", "windows")
-             .unionByName(single.filter("alone").join(twice, ["key", "key2"], "left_semi").select("row", "first", F.lit(1).alias("windows"))))
-    spans = written(spans.groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("runs")), "repeated-spans")
-
+    def repeated_spans() -> DataFrame:
+        found = texts.mapInArrow(runs, "row long, first int, windows int, anchor long, content long")
+        anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("same")).filter("n > 1")
+        # Written first, so that the join below can split the rows of a frequent anchor.
+        anchors = written(anchors.select("anchor", "same"), "anchors")
+        found = written(found.join(anchors, "anchor"), "repeated-anchors")
+
+        # Runs with equal contents are repeats as they stand; where an anchor has several contents, one run stands for each.
+        contents = (found.groupBy("anchor", "content", "same")
+                    .agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at")))
+        chosen = contents.filter("not same").groupBy("at.row").agg(F.collect_list(F.struct("at.first", "at.windows", (F.col("copies") == 1).alias("alone"))).alias("runs"))
+        single = written(texts.join(chosen, "row").mapInArrow(windows, "key long, key2 long, row long, first int, alone boolean"), "windows")
+        twice = single.groupBy("key", "key2").agg(F.count("*").alias("n")).filter("n > 1")
+
+        spans = (found.join(contents.filter("copies > 1"), ["anchor", "content"], "left_semi").select("row", "first", "windows")
+                 .unionByName(single.filter("alone").join(twice, ["key", "key2"], "left_semi").select("row", "first", F.lit(1).alias("windows"))))
+        return spans.groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+
+    spans = settled(repeated_spans, "repeated-spans")
     cut = whole.join(spans, "row", "left").select("doc", _cut(min_words)(F.col("doc.text"), F.col("runs")).alias("cut"))
     added = {"text": "cut.text", "n_words": "cut.words", "n_removed": "cut.removed"}
     kept = [F.col(added[c]).alias(c) if c in added else F.col("doc")[c].alias(c) for c in docs.columns]

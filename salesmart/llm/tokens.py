@@ -55,9 +55,10 @@ class Encoder:
         self._token_bytes = np.zeros(max(sizes.values()) + 1, np.int64)
         for token, rank in sizes.items():
             self._token_bytes[rank] = len(token)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words learnt so far."""
         self._keys, self._at, self._sizes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _whole(self, text: bytes) -> np.ndarray:
@@ -66,7 +67,7 @@ class Encoder:
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
         """Encode new words together and part the ids by the tokens' sizes in bytes."""
         if len(self._keys) + len(keys) > MEMORY:
-            self._forget()
+            self.forget()
         ids = self._whole(data[ragged(starts, ends - starts)].tobytes())
         cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(ends - starts)) + 1
         sizes = np.diff(cuts, prepend=0)
@@ -94,7 +95,7 @@ class Encoder:
         new = self._keys[at] != inner if len(self._keys) else np.ones(len(inner), bool)
         if new.any():
             if len(self._keys) + new.sum() > MEMORY:
-                self._forget()
+                self.forget()
                 new[:] = True
             chosen = np.flatnonzero(~edge)[first[new]]
             self._learn(data, starts[chosen], ends[chosen], inner[new])

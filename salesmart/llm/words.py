@@ -8,6 +8,7 @@ running sums of its batch are known.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 
@@ -96,6 +97,15 @@ def row_groups(offsets: np.ndarray, limit: int = GROUP_BYTES) -> Iterator[tuple[
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, min(last, rows)
         first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free but still held back to the system: workers stay alive between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc's; other C libraries hold little
+    if trim:
+        trim(0)
 
 
 _GAP = np.zeros(256, bool)

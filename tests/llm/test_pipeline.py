@@ -54,4 +54,5 @@ def test_stages_delete_what_they_stored_on_the_way(spark, documents, tmp_path):
     runs = os.path.dirname(fresh_dir(spark, "none").removeprefix("file:"))
     before = set(os.listdir(runs)) if os.path.exists(runs) else set()
     out = corpus_pipeline.without_repeats(spark, documents, str(tmp_path))
-    assert len(set(os.listdir(runs)) - before) == 1 and out.count() == documents.count()
+    left = {x.rsplit("-", 1)[0] for x in set(os.listdir(runs)) - before}
+    assert left == {"numbered-rows", "repeated-spans"} and out.count() == documents.count()
