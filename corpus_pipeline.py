@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, one written table per stage.
 
-Every stage takes documents (doc_id, text and any other columns) and writes its
-result; what it stored on the way is deleted.  Null texts count as empty ones,
-and a table without rows gives one without rows.
+Every stage takes documents (doc_id, text and any other columns).  Null texts
+count as empty ones, and a table without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from salesmart.llm.packing import pack, token_pieces
 from salesmart.llm.quality_classifier import both_classes, quality
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.similar import similar_documents
-from salesmart.llm.tables import settled, table
+from salesmart.llm.tables import settled, table, written
 
 
 def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
@@ -36,15 +35,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         return docs
     if not both_classes(docs, labels):
         raise ValueError("the quality classifier needs labelled documents of both classes")
-    return settled(lambda: docs.filter(quality(docs, labels)(F.col("text")) >= 0.7), "good-documents")
+    return docs.filter(quality(docs, labels)(F.col("text")) >= 0.7)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that could be told, with that language in `lang`; those without letters go."""
-    def kept() -> DataFrame:
-        found = identify(docs.select(F.struct("*").alias("doc")), text="doc.text", declared="doc.lang", host="doc.source", key="doc")
-        return found.filter("kept").select(*_columns(docs, lang=F.col("language")))
-    return settled(kept, "known-languages")
+    found = identify(docs.select(F.struct("*").alias("doc")), text="doc.text", declared="doc.lang", host="doc.source", key="doc")
+    return found.filter("kept").select(*_columns(docs, lang=F.col("language")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,30 +50,26 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     The smallest doc_id stays; of rows that repeat one doc_id, one with the
     greatest text.  Rows without a doc_id belong to no group and stay.
     """
-    def kept() -> DataFrame:
-        groups = similar_documents(docs, percent=80, shingle=5).filter("doc_id = component_id").select("doc_id").distinct()
-        repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1 and doc_id is not null").select("doc_id")
-        rows = docs.join(groups, "doc_id", "left_semi")
-        several = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc"))
-        return (rows.join(repeated, "doc_id", "left_anti").unionByName(several.select(*_columns(docs)))
-                .unionByName(docs.filter("doc_id is null")).select(*docs.columns))
-    return settled(kept, "one-of-each-group")
+    groups = settled(lambda: similar_documents(docs, percent=80, shingle=5).filter("doc_id = component_id").select("doc_id").distinct(), "first-of-each-group")
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1 and doc_id is not null").select("doc_id")
+    rows = docs.join(groups, "doc_id", "left_semi")
+    several = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc"))
+    return (rows.join(repeated, "doc_id", "left_anti").unionByName(several.select(*_columns(docs)))
+            .unionByName(docs.filter("doc_id is null")).select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand in others, or elsewhere in the same one, too."""
-    def cut() -> DataFrame:
-        names = ["text" if c == "text" else f"c{k}" for k, c in enumerate(docs.columns)]  # none that remove_repeats adds
-        left = remove_repeats(docs.toDF(*names))
-        changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-        return left.select(*[changed.get(c, F.col(name)).alias(c) for c, name in zip(docs.columns, names)])
-    return settled(cut, "without-repeats")
+    names = ["text" if c == "text" else f"c{k}" for k, c in enumerate(docs.columns)]  # none that remove_repeats adds
+    left = remove_repeats(docs.toDF(*names))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[changed.get(c, F.col(name)).alias(c) for c, name in zip(docs.columns, names)])
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents and their places in sequences of 2,048; packing.sequences() joins them up."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return settled(lambda: pack(token_pieces(docs, tokenizer)), "training-sequences")
+    return pack(token_pieces(docs, tokenizer))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -91,6 +84,6 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder of tables; each reads what the one before it wrote."""
     docs = table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, folder)
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
