@@ -65,9 +65,10 @@ def train(docs: DataFrame, text: str, declared: str, rows: int = 2_000) -> tuple
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             data, offsets = text_bytes(batch.column("text"))
-            row, key = _trigrams(data, offsets, buckets)
-            for label in set(labels):
-                counts[label] = counts.get(label, 0) + np.bincount(key[(labels == label)[row]], minlength=buckets)
+            for a, b in row_groups(offsets, 1 << 20):
+                row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], buckets)
+                for label in set(labels[a:b]):
+                    counts[label] = counts.get(label, 0) + np.bincount(key[(labels[a:b] == label)[row]], minlength=buckets)
         for label, found in counts.items():
             yield pa.RecordBatch.from_pydict({"label": [label], "counts": [found.astype(np.float32).tobytes()]})
 
