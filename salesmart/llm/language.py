@@ -65,7 +65,7 @@ def train(docs: DataFrame, text: str, declared: str, rows: int = 2_000) -> tuple
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             data, offsets = text_bytes(batch.column("text"))
-            for a, b in row_groups(offsets, 1 << 20):
+            for a, b in row_groups(offsets):
                 row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], buckets)
                 for label in set(labels[a:b]):
                     counts[label] = counts.get(label, 0) + np.bincount(key[(labels[a:b] == label)[row]], minlength=buckets)
@@ -106,13 +106,13 @@ def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Colum
     def run(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(texts)
         parts = []
-        for a, b in row_groups(offsets, 1 << 20):
+        for a, b in row_groups(offsets):
             row, key = _trigrams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], len(model))
             at = np.searchsorted(row, np.arange(b - a + 1))
             full = at[1:] > at[:-1]
             logs, fits = np.zeros((b - a, model.shape[1])), np.ones((b - a, model.shape[1]), bool)
             if full.any():
-                sums, letters = np.add.reduceat(model[key], at[:-1][full], axis=0, dtype=np.float64), np.diff(at)[full][:, None]
+                sums, letters = _row_sums(model, row, key, b - a)[full], np.diff(at)[full][:, None]
                 logs[full], fits[full] = sums * temper, sums / letters >= limit - allowance / np.sqrt(letters)
             shares = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -30))
             shares = np.where(fits, shares / shares.sum(1, keepdims=True), 0)
@@ -123,6 +123,16 @@ def _text_evidence(model: np.ndarray, temper: float) -> Callable[[Column], Colum
     return F.arrow_udf(run, "evidence array<double>, letters long")
 
 
+def _row_sums(model: np.ndarray, row: np.ndarray, key: np.ndarray, rows: int, cells: int = 1 << 21) -> np.ndarray:
+    """Log-probabilities of each row's trigrams under every language, summed in parts of about `cells` numbers."""
+    sums, step = np.zeros((rows, model.shape[1])), max(1, cells // model.shape[1])
+    for at in range(0, len(key), step):
+        part = row[at:at + step]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        sums[part[first]] += np.add.reduceat(model[key[at:at + step]], first, axis=0, dtype=np.float64)
+    return sums
+
+
 def _totals(names: int) -> list[Column]:
     return [F.sum(f"t{k}").alias(f"t{k}") for k in range(names)]
 

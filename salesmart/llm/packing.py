@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
 
     def pieces(batch: pa.RecordBatch, encode: Callable) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column("text"))
-        for first, last in row_groups(offsets, 4 << 20):
+        for first, last in row_groups(offsets, 1 << 20):
             ids, at = encode(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
             ids, rows = ids.astype("<u4", copy=False).tobytes(), []
             for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()), first):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from salesmart.session import fresh_dir
 
-#: While a table is written: shuffle files go when the query ends, and Python workers get small batches of long texts.
-_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+#: While a table is written: shuffle files go when the query ends, and Python workers get batches of about 2 MB.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+             "spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 #: Folders written since the innermost call of `settled` began.
 _scopes: list[list[str]] = []

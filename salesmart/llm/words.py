@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in groups of rows of about this many bytes.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 
 _BITS = 16
 _MASK = (1 << 64) - 1
