@@ -105,6 +105,22 @@ def batch_validation(orders: DataFrame) -> DataFrame:
             .withColumn("accepted", reduce(lambda a, b: a & b, [F.col(c) == 0 for c in counts])))
 
 
+def line_faults(orders: DataFrame) -> DataFrame:
+    """Every order line with ``faults``, the names of what bars it from the mart (an empty array: nothing).
+
+    These are the columns that it misses or that don't fit, and customer_id or
+    city_id where the line's own batch gives that key several names.
+    """
+    conflicts, marked = duplicate_keys(orders), orders
+    for dimension, key in (("d_customer", "customer_id"), ("d_city", "city_id")):
+        several = conflicts.where(F.col("dimension") == dimension).select(
+            "load_date", F.col("key_value").alias(key), F.lit(f"{key} with several names").alias(f"__{key}"))
+        marked = marked.join(several, ["load_date", key], "left")
+    own = _first_failure_names(required_checks() + limit_checks())
+    faults = F.concat(own, F.array_compact(F.array("__customer_id", "__city_id")))
+    return marked.select(*orders.columns, faults.alias("faults"))
+
+
 def accepted_dates(orders: DataFrame, validation: DataFrame | None = None) -> list:
     """Load dates of the batches that pass :func:`batch_validation`.
 

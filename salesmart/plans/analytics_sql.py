@@ -275,3 +275,54 @@ marked AS (
 SELECT customer_id, load_date AS valid_from, lead(load_date) OVER (PARTITION BY customer_id ORDER BY load_date) AS valid_to,
   first_name, last_name, city_id
 FROM marked WHERE new"""
+
+RECONCILE_MART = PRELUDE + """,
+numbered AS (
+  SELECT load_date, date_time, payment_amount, row_number() OVER k AS of_key, first_value(date_time) OVER k AS stored_time,
+    row_number() OVER (PARTITION BY CAST(date_time AS DATE), item_id, customer_id, city_id, quantity, payment_amount, date_time
+                       ORDER BY load_date) AS of_time
+  FROM accepted
+  WINDOW k AS (PARTITION BY CAST(date_time AS DATE), item_id, customer_id, city_id, quantity, payment_amount
+               ORDER BY load_date, date_time)
+),
+outcomes AS (
+  SELECT load_date, payment_amount, CASE WHEN of_key = 1 THEN 'stored' WHEN of_time = 1 AND date_time != stored_time THEN 'lost'
+    ELSE 'repeat' END AS outcome
+  FROM numbered
+  UNION ALL
+  SELECT load_date, payment_amount, 'rejected' FROM user_orders_log
+  WHERE load_date IN (SELECT load_date FROM validation WHERE NOT accepted)
+)
+SELECT load_date, outcome, count(*) AS lines, CAST(sum(payment_amount) AS DECIMAL(22,2)) AS amount
+FROM outcomes GROUP BY load_date, outcome"""
+
+REPAIR_REJECTED_BATCHES = PRELUDE + """,
+rejected AS (SELECT * FROM user_orders_log WHERE load_date IN (SELECT load_date FROM validation WHERE NOT accepted)),
+marked AS (
+  SELECT *, coalesce(date_time IS NULL OR city_id IS NULL OR customer_id IS NULL OR item_id IS NULL
+      OR CAST(date_time AS DATE) NOT BETWEEN DATE '1970-01-01' AND DATE '2049-12-31', true)
+    OR coalesce(length(first_name) > 15, false) OR coalesce(length(last_name) > 15, false)
+    OR coalesce(length(city_name) > 50, false) OR coalesce(length(item_name) > 50, false)
+    OR coalesce(length(status) > 20, false) OR coalesce(abs(payment_amount) >= 100000000, false)
+    OR (load_date, customer_id) IN (
+      SELECT (load_date, customer_id) FROM (SELECT DISTINCT load_date, customer_id, first_name, last_name FROM rejected)
+      WHERE customer_id IS NOT NULL GROUP BY load_date, customer_id HAVING count(*) > 1)
+    OR (load_date, city_id) IN (
+      SELECT (load_date, city_id) FROM (SELECT DISTINCT load_date, city_id, city_name FROM rejected)
+      WHERE city_id IS NOT NULL GROUP BY load_date, city_id HAVING count(*) > 1) AS faulty
+  FROM rejected
+),
+saved AS (
+  SELECT CAST(date_time AS DATE) AS sale_date, item_id, customer_id, city_id, quantity, payment_amount, min(load_date) AS load_date
+  FROM marked WHERE NOT faulty GROUP BY ALL
+),
+inserted AS (
+  SELECT * FROM saved s WHERE NOT EXISTS (
+    SELECT 1 FROM facts f WHERE f.sale_date = s.sale_date AND f.item_id = s.item_id AND f.customer_id = s.customer_id
+      AND f.city_id = s.city_id AND f.quantity IS NOT DISTINCT FROM s.quantity
+      AND f.payment_amount IS NOT DISTINCT FROM s.payment_amount)
+),
+gains AS (SELECT load_date, count(*) AS n, sum(payment_amount) AS revenue FROM inserted GROUP BY load_date)
+SELECT m.load_date, count(*) AS lines, count(*) FILTER (WHERE m.faulty) AS quarantined,
+  coalesce(any_value(g.n), 0) AS facts_inserted, CAST(any_value(g.revenue) AS DECIMAL(20,2)) AS revenue
+FROM marked m LEFT JOIN gains g USING (load_date) GROUP BY m.load_date"""

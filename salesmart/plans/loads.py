@@ -184,7 +184,7 @@ def _apply_accepted(wh: Warehouse, orders: DataFrame, result: LoadResult, steps:
     # The dimensions don't depend on each other, and finding the touched periods only reads:
     # their Spark jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        periods = pool.submit(_touched_periods, wh, lines, period)
+        periods = pool.submit(touched_periods, wh, lines, period)
         dimensions = [pool.submit(steps.run, table, partial(dimension, table)) for table in STEPS[:3]]
     for done in dimensions:
         done.result()
@@ -215,7 +215,7 @@ def insert_facts(wh: Warehouse, lines: DataFrame, calendar: DataFrame, carry_sta
     return new, per_batch
 
 
-def _touched_periods(wh: Warehouse, lines: DataFrame, period: str) -> tuple[list, dict]:
+def touched_periods(wh: Warehouse, lines: DataFrame, period: str) -> tuple[list, dict]:
     """Report periods the lines fall in, overall and counted per batch."""
     by_batch = (lines.select("load_date", period_of(F.to_date("date_time"), period).alias("start_date"))
                 .where(F.col("start_date").isNotNull()).distinct())

@@ -61,6 +61,8 @@ ORDERS = struct(ORDER_COLUMNS + [ORDER_STATUS])
 ORDERS_STAGED = struct(ORDER_COLUMNS + [ORDER_STATUS] + LINEAGE_COLUMNS)
 ACTIVITY = struct(ACTIVITY_COLUMNS)
 ACTIVITY_STAGED = struct(ACTIVITY_COLUMNS + LINEAGE_COLUMNS)
+#: Order lines kept out of the mart, with the faults that bar them.
+QUARANTINE = struct([("faults", T.ArrayType(T.StringType()))] + ORDER_COLUMNS + [ORDER_STATUS] + LINEAGE_COLUMNS)
 RESEARCH = struct(RESEARCH_COLUMNS)
 RESEARCH_STAGED = struct(RESEARCH_COLUMNS + LINEAGE_COLUMNS)
 PRICES = struct(PRICE_COLUMNS)

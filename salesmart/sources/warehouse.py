@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..operators.calendar import build_calendar
 
-STAGING_TABLES = {**schemas.STAGED, "events_log": schemas.EVENTS_LOG}
+STAGING_TABLES = {**schemas.STAGED, "events_log": schemas.EVENTS_LOG, "quarantined_orders": schemas.QUARANTINE}
 MART_TABLES = {
     "d_city": schemas.D_CITY,
     "d_customer": schemas.D_CUSTOMER,
@@ -41,7 +41,7 @@ MART_TABLES = {
 }
 #: Tables that only ever grow; they are never rewritten by a load.
 APPEND_ONLY = {"events_log", "load_history", "f_sales"}
-BATCHED = set(schemas.STAGED)
+BATCHED = {*schemas.STAGED, "quarantined_orders"}
 PARTITIONS = {"f_sales": ["month"], **{name: ["load_date", "run"] for name in BATCHED}}
 
 
