@@ -1,10 +1,9 @@
 """Activity extract files appended to staging as they arrive.
 
-A CSV file stream with the declared schema (header checked per file,
-malformed values fail) adds ``source_file`` and ``load_date`` from each
-file's path.  Each micro-batch adds only rows of files the staging table
-does not hold yet, in one committed write, then audits those files; so a
-micro-batch replayed after a restart neither repeats nor skips a file.
+The stream tracks files.  Each micro-batch stages its files with the declared
+schema beside the lines that their days already have, then audits them.  A file
+with an audit row is done, so a micro-batch that runs again after a stop or a
+lost executor repeats no line and no audit row, and skips no file either.
 """
 
 from __future__ import annotations
@@ -13,55 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .. import schemas
-from ..plans.audit import append_events
-from ..sources.extracts import DATE_IN_PATH
+from ..plans.staging import stage_extracts
+from ..schemas import staging_table
+from ..sources.extracts import file_label
 from ..sources.warehouse import Warehouse
+from .orders import MAX_FILES, new_files
 
+TABLE = "user_activity_log"
 
-def activity_rows(wh: Warehouse, folder: str, relabel=None, max_files: int | None = None) -> DataFrame:
-    """Streaming DataFrame of activity lines with their file and batch."""
-    reader = (wh.spark.readStream.schema(schemas.ACTIVITY).option("header", True)
-              .option("enforceSchema", False).option("mode", "FAILFAST")
-              .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.csv(folder)
-    path = F.col("_metadata.file_path")
-    if relabel:
-        local, label = relabel
-        path = F.when(path.startswith(local),
-                      F.concat(F.lit(label), path.substr(F.lit(len(local) + 1), F.length(path)))).otherwise(path)
-    return (rows.withColumn("source_file", path)
-            .withColumn("load_date", F.to_date(F.regexp_extract("source_file", DATE_IN_PATH, 1))))
 
+def append_files(wh: Warehouse, paths: list[str], relabel: tuple[str, str] | None = None) -> None:
+    """Stage and audit the activity files among ``paths`` that aren't audited yet, those without rows too.
 
-def append_new_files(wh: Warehouse, batch: DataFrame) -> None:
-    """Add the rows of files not staged yet to their batches, then audit those files.
-
-    Each touched batch is rewritten as a new run holding its earlier files
-    and the new ones, in one committed write.
+    Raises :class:`salesmart.plans.staging.StagingFailed` once the others are
+    staged when a file could not be read, so the next start tries it again.
     """
-    dates = [r.load_date for r in batch.select("load_date").distinct().collect()]
-    if not dates:
+    files = {file_label(p, relabel): p for p in paths if staging_table(p) == TABLE}
+    if not files:
         return
-    staged = wh.read_batches("user_activity_log", dates)
-    fresh = wh.materialise("activity_new", batch.join(staged.select("source_file").distinct(),
-                                                      "source_file", "left_anti"))
-    wh.replace_batches("user_activity_log", staged.unionByName(fresh.select(*staged.columns)))
-    audit = fresh.groupBy("source_file", "load_date").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("user_activity_log").alias("target_table"), "source_file", "rows",
-        F.lit("Success").alias("status"), F.lit(None).cast("string").alias("msg"),
-        F.lit(0).alias("duration_ms"), F.col("load_date").alias("target_date"))
-    append_events(wh, audit)
+    listed = wh.spark.createDataFrame([(label,) for label in files], "source_file string")
+    audited = wh.read("events_log").where((F.col("target_table") == TABLE) & (F.col("status") == "Success"))
+    done = {r.source_file for r in listed.join(audited, "source_file", "left_semi").collect()}
+    if new := [(TABLE, path) for label, path in files.items() if label not in done]:
+        stage_extracts(wh, new, relabel=relabel, add=True)
 
 
-def stream_activity(wh: Warehouse, folder: str, checkpoint: str, relabel=None,
-                    max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+def stream_activity(wh: Warehouse, folder: str, checkpoint: str, relabel: tuple[str, str] | None = None,
+                    max_files: int = MAX_FILES, available_now: bool = True) -> StreamingQuery:
     """Start the stream that appends arriving activity files to staging."""
-    writer = (activity_rows(wh, folder, relabel, max_files).writeStream
-              .foreachBatch(lambda batch, epoch_id: append_new_files(wh, batch))
+    writer = (new_files(wh, folder, max_files).writeStream
+              .foreachBatch(lambda batch, epoch_id: append_files(wh, [r.path for r in batch.collect()], relabel))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -69,5 +49,5 @@ def stream_activity(wh: Warehouse, folder: str, checkpoint: str, relabel=None,
 
 def staged_activity_per_batch(wh: Warehouse) -> DataFrame:
     """Files and lines staged per load date."""
-    return wh.read("user_activity_log").groupBy("load_date").agg(
+    return wh.read(TABLE).groupBy("load_date").agg(
         F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("lines"))
