@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ NAMES = {
     3.0: "article content post entry story main body text",
 }
 _WEIGHT = {name: weight for weight, names in NAMES.items() for name in names.split()}
+#: Words of class names that tell a layout or a state, as in "has-sidebar", not what the element holds.
+STATES = frozenset("has no not with without enabled disabled".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"\s+")
@@ -52,6 +55,16 @@ _SPACE = re.compile(r"\s+")
 ADJACENT, SIBLINGS = 0.6, 0.6
 
 
+def _name_weight(value: str) -> float:
+    """What the names in a class, id or role say: the worst sign, or the best one if none is bad."""
+    signs = [0.0]
+    for name in value.split():
+        words = [x.lower() for x in _NAME.findall(name)]
+        if STATES.isdisjoint(words):
+            signs += [_WEIGHT.get(x, 0.0) for x in words]
+    return min(signs) or max(signs)
+
+
 class Blocks(HTMLParser):
     """Collects (text, cost difference, parent, letters in links) of every block."""
 
@@ -71,8 +84,7 @@ class Blocks(HTMLParser):
             self._text, self._linked = [], 0
 
     def _parent(self) -> int:
-        blocks = [x[3] for x in self._open if x[0] not in INLINE]
-        return blocks[-2] if len(blocks) > 1 else 0
+        return next(islice((x[3] for x in reversed(self._open) if x[0] not in INLINE), 1, None), 0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -87,8 +99,8 @@ class Blocks(HTMLParser):
         weight += ELEMENTS.get(tag, 0.0)
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                signs = [_WEIGHT.get(x.lower(), 0.0) for x in _NAME.findall(value)]
-                weight += min(signs, default=0.0) or max(signs, default=0.0)
+                if tag not in ("html", "body"):  # theirs describe the whole page
+                    weight += _name_weight(value)
             elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDDEN.search(value):
                 silent = True
         self._count += 1
@@ -133,26 +145,36 @@ def lean(text: str, weight: float, linked: int) -> float:
 
 
 def cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Labels (True: content) of least cost: the leans given up plus the capacities of edges between labels."""
+    """Labels (True: content) of least cost: the leans given up plus the capacities of edges between labels.
+
+    Each block that leans to content sends its flow to the nearest blocks that
+    take some.  What it reaches once none is left is content for good: no later
+    flow can leave that part, so it is never searched again.
+    """
     excess = list(leans)  # what flows through both terminals of a block has cancelled already
     links: list[dict[int, float]] = [{} for _ in leans]
     for a, b, capacity in edges:
         links[a][b] = links[a].get(b, 0.0) + capacity
         links[b][a] = links[b].get(a, 0.0) + capacity
-    while True:
-        came: dict[int, int] = {k: -1 for k, x in enumerate(excess) if x > 1e-9}
-        queue, end = deque(came), None
+    content, start = [False] * len(leans), 0
+    while start < len(leans):
+        if content[start] or excess[start] <= 1e-9:
+            start += 1
+            continue
+        came, queue, end = {start: -1}, deque([start]), None
         while queue and end is None:
             a = queue.popleft()
             for b, capacity in links[a].items():
-                if capacity > 1e-9 and b not in came:
+                if capacity > 1e-9 and b not in came and not content[b]:
                     came[b] = a
                     if excess[b] < -1e-9:
                         end = b
                         break
                     queue.append(b)
         if end is None:
-            return [k in came for k in range(len(leans))]
+            for k in came:
+                content[k] = True
+            continue
         path, at = [], end
         while came[at] >= 0:
             path.append((came[at], at))
@@ -163,6 +185,7 @@ def cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
         for a, b in path:
             links[a][b] -= flow
             links[b][a] += flow
+    return content
 
 
 def main_text(html: str) -> str:

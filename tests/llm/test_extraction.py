@@ -1,4 +1,8 @@
-from salesmart.llm.extraction import extract, main_text
+import itertools
+import random
+import time
+
+from salesmart.llm.extraction import cut, extract, main_text
 
 #: A page made up for this test.
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body>
@@ -21,3 +25,29 @@ def test_odd_pages(spark):
     assert len(got) == len(pages) and all(r.n_chars == len(r.text) for r in got)
     assert [r.text for r in got if r.page_id in (1, 2)] == ["", ""]
     assert extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_names_of_the_layout_keep_the_article():
+    for before, after in (('<body class="no-sidebar">', "<body>"), ('<div class="content has-sidebar"><article>', "<article>"), ('<body class="search-enabled">', "<body>")):
+        assert main_text(PAGE.replace(after, before)) == main_text(PAGE)
+
+
+def test_cut_costs_least():
+    draw = random.Random(5)
+    for _ in range(200):
+        n = draw.randint(1, 8)
+        leans = [draw.randint(-8, 8) / 4 for _ in range(n)]
+        edges = [(a, b, draw.randint(1, 6) / 4) for a, b in itertools.combinations(range(n), 2) if draw.random() < 0.4]
+
+        def cost(labels):
+            return sum(abs(x) for x, y in zip(leans, labels) if x and (x > 0) != y) + sum(c for a, b, c in edges if labels[a] != labels[b])
+
+        assert cost(cut(leans, edges)) == min(map(cost, itertools.product((False, True), repeat=n)))
+
+
+def test_very_long_page():
+    lines = ["Rain fell over the northern hills for most of the day.", "More", "Read on", "They left, in the end, without a word."]
+    page = "<body>" + "".join(f"<div><p>{lines[k * k % 7 % 4]}</p></div>" for k in range(80_000))
+    started = time.process_time()
+    assert main_text(page).count("northern hills") > 20_000
+    assert time.process_time() - started < 60
