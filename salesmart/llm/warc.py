@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import table
+from salesmart.llm.tables import table, written
 from salesmart.session import fresh_dir
 
 _NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:salesmart:capture")
@@ -41,13 +41,15 @@ def _gzip(record: bytes) -> bytes:
     return packed[:-1] if packed[-1] == 0 else packed + member(b"")[:-1]
 
 
-def _record(key: int, url: str | None, payload: bytes, original: int | None, original_url: str | None, date: str) -> bytes:
+def _record(key: int | None, url: str | None, payload: bytes, original: int | None, original_url: str | None, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if original is not None else http + payload
     header = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
-              f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(_NAMESPACE, str(key))}>", f"WARC-Date: {date}",
-              f"WARC-Target-URI: {_one_line(url)}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Capture-ID: {key}"]
+              f"WARC-Record-ID: <urn:uuid:{uuid.uuid4() if key is None else uuid.uuid5(_NAMESPACE, str(key))}>", f"WARC-Date: {date}",
+              f"WARC-Target-URI: {_one_line(url)}", f"WARC-Payload-Digest: sha1:{digest}"]
+    if key is not None:
+        header.append(f"X-Capture-ID: {key}")
     if original is not None:
         header += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:uuid:{uuid.uuid5(_NAMESPACE, str(original))}>",
                    f"WARC-Refers-To-Target-URI: {_one_line(original_url)}", f"X-Refers-To-Capture-ID: {original}"]
@@ -63,14 +65,18 @@ def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -
     """Write `captures` (page_id, url, payload binary) as archives of about `file_bytes` of payload each.
 
     Only ids, addresses and payload digests are shuffled by digest to find each
-    payload's first capture; payloads move once, by page_id, to meet the result.
-    Null payloads are empty.  Rows must have different, non-null page_ids.
+    payload's first capture; payloads move once to meet the result.  Null payloads
+    are empty.  A capture without a page_id is a response that no other refers
+    to.  Rows that repeat a page_id stay separate records; with the payload's
+    smallest page_id, all of them are responses.
     """
-    captures = captures.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    heads = captures.select("page_id", "url", F.sha1("payload").alias("digest"), F.length("payload").alias("bytes"))
-    first = heads.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    revisits = (heads.select("page_id", "digest").join(first, "digest").filter(F.col("page_id") != F.col("first.page_id"))
-                .select("page_id", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")))
+    captures = captures.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
+    heads = captures.select("page_id", "url", "digest", F.length("payload").alias("bytes"))
+    known = heads.filter("page_id is not null")
+    # Written, so that Spark can split a payload that very many captures share.
+    first = written(known.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "first-captures")
+    revisits = (known.select("page_id", "digest").join(first, "digest").filter(F.col("page_id") != F.col("first.page_id"))
+                .select("page_id", "digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")).distinct())
     files = max(1, -(-(heads.agg(F.sum("bytes")).first()[0] or 0) // file_bytes))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -80,7 +86,7 @@ def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -
             for row in zip(*columns):  # one at a time: a payload can be large
                 yield pa.RecordBatch.from_pydict({"record": pa.array([_gzip(_record(*(x.as_py() for x in row), date))], pa.binary())})
 
-    joined = captures.repartition(files, "page_id").join(revisits, "page_id", "left")
+    joined = captures.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
     (joined.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\0").text(path))
 
@@ -108,8 +114,8 @@ def _parse(record: bytes) -> dict:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its payload digest")
-    refers = fields.get("X-Refers-To-Capture-ID")
-    return {"page_id": int(fields["X-Capture-ID"]), "url": fields["WARC-Target-URI"], "record_type": kind,
+    key, refers = fields.get("X-Capture-ID"), fields.get("X-Refers-To-Capture-ID")
+    return {"page_id": int(key) if key else None, "url": fields["WARC-Target-URI"], "record_type": kind,
             "payload_digest": digest, "payload_bytes": int(re.search(rb"(?i)content-length: *(\d+)", http)[1]),
             "refers_to": int(refers) if refers else None, "payload": payload if kind == "response" else None}
 

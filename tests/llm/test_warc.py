@@ -36,3 +36,11 @@ def test_archives_are_plain_gzip_and_resolve(spark, tmp_path):
 def test_no_captures(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_missing_and_repeated_ids_stay_records_of_their_own(spark, tmp_path):
+    rows = [(None, "a", "x"), (None, "b", "x"), (2, "c", "x"), (2, "d", "x"), (2, "e", "y"), (5, "f", "x"), (5, "f", "x"), (5, "g", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    write_archives(pages.withColumn("payload", F.col("html").cast("binary")), str(tmp_path / "warc"))
+    got = sorted(((r.page_id or 0, r.url, r.refers_to or 0) for r in read_archives(spark, str(tmp_path / "warc")).collect()))
+    assert got == [(0, "a", 0), (0, "b", 0), (2, "c", 0), (2, "d", 0), (2, "e", 0), (5, "f", 2), (5, "f", 2), (5, "g", 0)]
