@@ -72,12 +72,12 @@ def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -
     """
     captures = captures.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
     heads = captures.select("page_id", "url", "digest", F.length("payload").alias("bytes"))
+    files = max(1, -(-(heads.agg(F.sum("bytes")).first()[0] or 0) // file_bytes))
     known = heads.filter("page_id is not null")
     # Written, so that Spark can split a payload that very many captures share.
     first = written(known.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "first-captures")
     revisits = (known.select("page_id", "digest").join(first, "digest").filter(F.col("page_id") != F.col("first.page_id"))
-                .select("page_id", "digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")).distinct())
-    files = max(1, -(-(heads.agg(F.sum("bytes")).first()[0] or 0) // file_bytes))
+                .select("page_id", "digest", F.col("first.page_id").alias("original"), F.col("first.url").alias("original_url")))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,9 @@ def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -
             for row in zip(*columns):  # one at a time: a payload can be large
                 yield pa.RecordBatch.from_pydict({"record": pa.array([_gzip(_record(*(x.as_py() for x in row), date))], pa.binary())})
 
-    joined = captures.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    # Both sides are dealt alike, so that payloads move only once.
+    key = ["page_id", "digest"]
+    joined = captures.repartition(files, *key).join(revisits.repartition(files, *key).distinct(), key, "left")
     (joined.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\0").text(path))
 
