@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import in_calendar, is_monday, week_start
@@ -13,15 +13,29 @@ ORDER_CONTENT = ["date_time", "city_id", "city_name", "customer_id", "first_name
 ACTIVITY_CONTENT = ["date_time", "action_id", "customer_id", "quantity"]
 
 
+def _digest(rows: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the values of ``columns``, each text with its length, NULL apart from an empty text.
+
+    Rows with equal values have equal digests, and no two different inputs with one digest are known.
+    """
+    def value(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.coalesce(F.concat(F.length(text), F.lit(":"), text) if kind == "string" else text, F.lit("~"))
+
+    kinds = dict(rows.dtypes)
+    return F.unhex(F.sha2(F.concat_ws("|", *[value(c, kinds[c]) for c in columns]), 256))
+
+
 def _repeats(rows: DataFrame, content: list[str]) -> DataFrame:
     """Per (content, load_date): row count and the first load date of the content.
 
-    Rows are counted per content and batch before the window, so the
-    window sees at most one row per batch for each distinct content.
+    Only a digest of each row's content moves, and only once.  Rows are counted
+    per content and batch before the window, so the window sees at most one row
+    per batch for each distinct content.
     """
-    per_batch = rows.groupBy(*content, "load_date").agg(F.count(F.lit(1)).alias("n"))
-    first = Window.partitionBy(*content)
-    return per_batch.withColumn("first_load_date", F.min("load_date").over(first))
+    digests = rows.select(_digest(rows, content).alias("content"), "load_date").repartition("content")
+    per_batch = digests.groupBy("content", "load_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_batch.withColumn("first_load_date", F.min("load_date").over(Window.partitionBy("content")))
 
 
 def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
