@@ -3,6 +3,7 @@
 import re
 
 from salesmart.plans.batches import resent_lines
+from salesmart.plans.mart import collapsed_order_lines
 
 from .fixtures import BATCH_1, BATCH_2, DAY_1, DAY_2, batch, line
 
@@ -28,3 +29,10 @@ def test_repeats_move_lines_once_and_tell_null_from_empty(spark, tmp_path):
     got = resent_lines(spark, tables)
     assert {(r.load_date, r.lines, r.resent, r.copies) for r in got.collect()} == {(DAY_1, 8, 0, 0), (DAY_2, 3, 2, 1)}
     assert physical(got).count("Exchange hashpartitioning(content") == 1
+
+
+def test_collapsed_lines_are_not_copied_for_each_count(spark, tmp_path):
+    tables = stored(spark, tmp_path, batch(spark, BATCH_1 + BATCH_1[:1], DAY_1))
+    got = collapsed_order_lines(spark, tables)
+    assert [(r.customer_id, r.lines, r.times) for r in got.collect()] == [(10, 2, 2)]
+    assert "Expand" not in plan(got)
