@@ -2,6 +2,7 @@
 
 import re
 
+from salesmart.operators.merge import assign_ids
 from salesmart.plans.batches import resent_lines
 from salesmart.plans.mart import collapsed_order_lines
 
@@ -21,6 +22,14 @@ def stored(spark, tmp_path, rows) -> str:
     return str(tmp_path)
 
 
+def test_numbered_rows_are_sorted_as_they_are_stored(spark):
+    rows = spark.createDataFrame([(1, 1, 5), (2, 1, 6), (1, 2, 7), (2, 2, 8)], "month int, day int, key int")
+    numbered = assign_ids(rows, 10, "day", ["key"], stored_by=("month",))
+    assert re.search(r"Sort \[month", physical(numbered))
+    ids = {(r.day, r.id) for r in numbered.collect()}
+    assert {i for d, i in ids if d == 1} == {11, 12} and {i for d, i in ids if d == 2} == {13, 14}
+
+
 def test_repeats_move_lines_once_and_tell_null_from_empty(spark, tmp_path):
     other = [line(7, "2022-05-30T09:00:00", 1, "Alder", 10, "", None, 100, "Tea", 1, "10.25"),
              line(8, "2022-05-30T09:00:00", 1, "Alder", 10, None, "", 100, "Tea", 1, "10.25")]
