@@ -2,6 +2,7 @@
 
 import re
 
+from salesmart.operators.dimensions import dimension_state
 from salesmart.operators.merge import assign_ids
 from salesmart.plans.batches import resent_lines
 from salesmart.plans.mart import collapsed_order_lines
@@ -22,6 +23,22 @@ def stored(spark, tmp_path, rows) -> str:
     return str(tmp_path)
 
 
+def test_dimensions_are_summed_up_without_sorting_lines(spark):
+    lines = batch(spark, BATCH_1, DAY_1).unionByName(batch(spark, BATCH_2, DAY_2))
+    for name in ("d_city", "d_customer", "d_item"):
+        nearest_to_lines = re.findall(r"(\w*Aggregate)\(", plan(dimension_state(name, lines)))[-1]
+        assert nearest_to_lines == "HashAggregate", name
+
+
+def test_an_items_latest_line_may_lack_its_time(spark):
+    rows = [line(1, "2022-05-30T09:00:00.000001", 1, "Alder", 10, "Ada", "Lin", 100, "Tea", 1, "1.00"),
+            line(2, "2022-05-30T09:00:00.000002", 1, "Alder", 10, "Ada", "Lin", 100, "Green tea", 1, "1.00"),
+            line(3, "2022-05-30T09:00:00", 1, "Alder", 10, "Ada", "Lin", 200, "Mug", 1, "1.00"),
+            line(4, None, 1, "Alder", 10, "Ada", "Lin", 200, "Cup", 1, "1.00")]
+    names = {r.item_id: r.item_name for r in dimension_state("d_item", batch(spark, rows, DAY_1)).collect()}
+    assert names == {100: "Green tea", 200: "Cup"}
+
+
 def test_numbered_rows_are_sorted_as_they_are_stored(spark):
     rows = spark.createDataFrame([(1, 1, 5), (2, 1, 6), (1, 2, 7), (2, 2, 8)], "month int, day int, key int")
     numbered = assign_ids(rows, 10, "day", ["key"], stored_by=("month",))
