@@ -61,6 +61,17 @@ def _one_line(url: str | None) -> str:
     return re.sub(r"\s+", "%20", url or "") or "about:blank"
 
 
+def _with_originals(captures: DataFrame, revisits: DataFrame, files: int) -> DataFrame:
+    """`captures` beside what each revisits, in about `files` partitions; payloads move once.
+
+    Spark joins in no fewer partitions than its setting: captures dealt to fewer
+    would move again for the join, so these partitions are put together after it.
+    """
+    if files > int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        captures = captures.repartition(files, "page_id", "digest")
+    return captures.join(revisits, ["page_id", "digest"], "left").coalesce(files)
+
+
 def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -> None:
     """Write `captures` (page_id, url, payload binary) as archives of about `file_bytes` of payload each.
 
@@ -86,7 +97,7 @@ def write_archives(captures: DataFrame, path: str, file_bytes: int = 64 << 20) -
             for row in zip(*columns):  # one at a time: a payload can be large
                 yield pa.RecordBatch.from_pydict({"record": pa.array([_gzip(_record(*(x.as_py() for x in row), date))], pa.binary())})
 
-    joined = captures.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    joined = _with_originals(captures, revisits, files)
     (joined.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\0").text(path))
 

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from salesmart.llm.warc import archived_pages, read_archives, resolve_revisits, write_archives
+from salesmart.llm.warc import _with_originals, archived_pages, read_archives, resolve_revisits, write_archives
 
 #: Made-up captures: equal, null, empty, non-ASCII and large payloads.
 PAGES = [(7, "http://a.example/1", "<p>same</p>"), (3, "http://a.example/2", "<p>same</p>"), (9, None, "<p>same</p>"), (4, "http://b.example/ x", None),
@@ -44,3 +44,11 @@ def test_missing_and_repeated_ids_stay_records_of_their_own(spark, tmp_path):
     write_archives(pages.withColumn("payload", F.col("html").cast("binary")), str(tmp_path / "warc"))
     got = sorted(((r.page_id or 0, r.url, r.refers_to or 0) for r in read_archives(spark, str(tmp_path / "warc")).collect()))
     assert got == [(0, "a", 0), (0, "b", 0), (2, "c", 0), (2, "d", 0), (2, "e", 0), (5, "f", 2), (5, "f", 2), (5, "g", 0)]
+
+
+def test_payloads_move_once(spark):
+    captures = spark.createDataFrame([(1, "d", b"x")], "page_id long, digest string, payload binary")
+    revisits = spark.createDataFrame([(1, "d", 0)], "page_id long, digest string, original long").hint("merge")
+    for files in (1, 3, 100):
+        plan = _with_originals(captures, revisits, files)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 2, plan  # one for each side of the join
