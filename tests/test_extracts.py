@@ -47,6 +47,20 @@ def test_relabel_source(spark, tmp_path):
     assert [r.source_file for r in df.collect()] == ["s3://bucket/2022-06-01/u1/x.csv"]
 
 
+def test_file_and_load_date_are_found_once_per_file(spark, tmp_path, capsys):
+    line = "1,2022-05-30T09:00:00,1,A,10,A,B,1,T,1,1.00"
+    paths = [write(tmp_path, f"{rel}/user_orders_log.csv", [ORDER_HEADER, line])
+             for rel in ("2022-06-01/a b", "2022-06-02/50% é", "2022-13-45/c", "undated")]
+    df = read_extract(spark, [*paths, paths[0]], "user_orders_log", (f"file:{tmp_path}/", "s3://bucket/"))
+    days = {r.source_file: r.load_date for r in df.collect()}
+    assert days == {"s3://bucket/2022-06-01/a%20b/user_orders_log.csv": dt.date(2022, 6, 1),
+                    "s3://bucket/2022-06-02/50%25%20é/user_orders_log.csv": dt.date(2022, 6, 2),
+                    "s3://bucket/2022-13-45/c/user_orders_log.csv": None, "s3://bucket/undated/user_orders_log.csv": None}
+    assert df.count() == len(paths)
+    df.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 # Deliberately broken files, made up for the test: a wrong header, a text id,
 # a decimal quantity and an unparsable time.
 @pytest.mark.parametrize("lines", [
