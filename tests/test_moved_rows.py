@@ -3,7 +3,7 @@
 import re
 
 from salesmart.operators.dimensions import dimension_state
-from salesmart.operators.merge import assign_ids
+from salesmart.operators.merge import assign_ids, insert_absent
 from salesmart.plans.batches import resent_lines
 from salesmart.plans.mart import collapsed_order_lines
 
@@ -62,3 +62,14 @@ def test_collapsed_lines_are_not_copied_for_each_count(spark, tmp_path):
     got = collapsed_order_lines(spark, tables)
     assert [(r.customer_id, r.lines, r.times) for r in got.collect()] == [(10, 2, 2)]
     assert "Expand" not in plan(got)
+
+
+def test_new_keys_are_told_from_stored_ones_by_moving_both_once(spark):
+    stored = spark.createDataFrame([(1, 1), (2, None)], "a int, b int")
+    rows = spark.createDataFrame([(1, 1, 5), (2, None, 5), (3, None, 7), (3, None, 6), (4, 4, 6)], "a int, b int, day int")
+    new = insert_absent(stored, rows, ["a", "b"], "day")
+    assert sorted(map(tuple, new.collect())) == [(3, None, 6), (4, 4, 6)]
+    text = physical(new)
+    assert text.count("Exchange") == 1 and "Join" not in text and "Sort" not in text
+    again = insert_absent(stored, rows, ["a", "b"], "day", null_safe=False).collect()
+    assert sorted((r.a, r.day) for r in again) == [(2, 5), (3, 6), (3, 7), (4, 6)]
